@@ -1,0 +1,24 @@
+"""Join helpers.
+
+A dimension side is broadcast only after a cheap check of its row count
+(``limit(n + 1).count()`` reads at most n + 1 rows).  Beyond the bound the
+join stays a shuffle join, where AQE splits skewed partitions of a hot key
+(one item may hold a tenth of all sales rows) and still converts to a
+broadcast join at run time if the side turns out small.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension broadcast to every task: a million narrow rows is a few
+# tens of megabytes per executor.
+DIMENSION_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
