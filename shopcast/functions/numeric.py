@@ -10,8 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-POS_INF = F.lit(float("inf"))
-NEG_INF = F.lit(float("-inf"))
+
+def pos_inf() -> Column:
+    return F.lit(float("inf"))
+
+
+def neg_inf() -> Column:
+    return F.lit(float("-inf"))
 
 
 def nan_to_null(col: Column) -> Column:
@@ -25,14 +30,14 @@ def signed_ratio(num: Column, den: Column) -> Column:
     return (
         F.when(num.isNull() | den.isNull(), F.lit(None).cast("double"))
         .when(den != 0, num / den)
-        .when(num > 0, POS_INF)
-        .when(num < 0, NEG_INF)
+        .when(num > 0, pos_inf())
+        .when(num < 0, neg_inf())
     )
 
 
 def is_finite(col: Column) -> Column:
     """True for a non-null value that is neither infinite nor NaN."""
-    return col.isNotNull() & ~F.isnan(col) & (F.abs(col) != POS_INF)
+    return col.isNotNull() & ~F.isnan(col) & (F.abs(col) != pos_inf())
 
 
 def finite_or_null(col: Column) -> Column:

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopcast.functions.numeric import NEG_INF, POS_INF
+from shopcast.functions.numeric import neg_inf, pos_inf
 from shopcast.operators.joins import broadcast_if_bounded
 from shopcast.operators.monthly import KEY
 from shopcast.operators.ordering import ordered_position
@@ -52,8 +52,8 @@ def trend_vs_three_back(y, p):
     return (F.when(p.isNull(), F.lit(0.0))
             .when(p != 0, y / p - 1)
             .when(y == 0, F.lit(0.0))
-            .when(y > 0, POS_INF)
-            .otherwise(NEG_INF))
+            .when(y > 0, pos_inf())
+            .otherwise(neg_inf()))
 
 
 def with_category_trend(panel: DataFrame, group: str, target: str = "item_cnt_month") -> DataFrame:

@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 from shopcast.functions.numeric import signed_ratio
 from shopcast.operators.monthly import KEY, SERIES
 
-SERIES_WINDOW = Window.partitionBy(*SERIES)
-SERIES_ORDERED = Window.partitionBy(*SERIES).orderBy("date_block_num")
+
+
+def series_window() -> Window:
+    return Window.partitionBy(*SERIES)
+
+
+def series_ordered() -> Window:
+    return Window.partitionBy(*SERIES).orderBy("date_block_num")
+
 
 LAGS = {"sales_lag_1m": 1, "sales_lag_3m": 3, "sales_lag_6m": 6}
 
@@ -25,9 +32,9 @@ def add_series_stats(panel: DataFrame, target: str = "item_cnt_month") -> DataFr
     running), avg_price_per_shop_item over its non-null monthly prices."""
     y = F.col(target)
     return panel.withColumns({
-        "total_sales": F.sum(y).over(SERIES_WINDOW),
-        "avg_sales_per_shop_item": F.avg(y).over(SERIES_WINDOW),
-        "avg_price_per_shop_item": F.avg("item_price").over(SERIES_WINDOW),
+        "total_sales": F.sum(y).over(series_window()),
+        "avg_sales_per_shop_item": F.avg(y).over(series_window()),
+        "avg_price_per_shop_item": F.avg("item_price").over(series_window()),
     })
 
 
@@ -35,7 +42,7 @@ def add_sales_lags(panel: DataFrame, target: str = "item_cnt_month") -> DataFram
     """Units 1, 3 and 6 rows earlier in the series (months without a row
     are skipped, so a lag can reach further back than its name); 0 if none."""
     y = F.col(target)
-    return panel.withColumns({name: F.coalesce(F.lag(y, n).over(SERIES_ORDERED), F.lit(0.0))
+    return panel.withColumns({name: F.coalesce(F.lag(y, n).over(series_ordered()), F.lit(0.0))
                               for name, n in LAGS.items()})
 
 

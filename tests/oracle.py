@@ -7,6 +7,7 @@ doubles compared to a relative tolerance and infinities and nulls exactly.
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -26,6 +27,14 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(value):
     if value is None:
         return ("null",)
+    if isinstance(value, (pd.Timestamp, datetime.datetime)):
+        if pd.isna(value):
+            return ("null",)
+        if value.hour == value.minute == value.second == 0 and not value.microsecond:
+            return ("val", value.date().isoformat())
+        return ("val", value.isoformat())
+    if isinstance(value, datetime.date):
+        return ("val", value.isoformat())
     if isinstance(value, float):
         if math.isnan(value):
             return ("null",)
