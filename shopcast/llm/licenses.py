@@ -101,20 +101,21 @@ class Signature:
 
 @cache
 def signatures() -> dict[bytes, list[Signature]]:
-    """All rules in order of priority, by keyword."""
+    """All rules in order of priority, by keyword with a space on both sides."""
     out = defaultdict(list)
     for priority, (reference, certainty) in enumerate(REFERENCES):
         for label, (keyword, names) in LICENSES.items():
             for name in names:
                 if reference != "{}" or name not in NEEDS_REFERENCE:
                     pattern = re.compile(rf"(?<![^ ]){reference.format(f'(?:{name})')}(?![^ ])".encode())
-                    out[keyword.encode()].append(Signature(label, priority, certainty, pattern))
+                    out[f" {keyword} ".encode()].append(Signature(label, priority, certainty, pattern))
     return out
 
 
 def detect(words: bytes) -> list[tuple[int, int, Signature]]:
     """(begin, end, rule) of the detections that no other one contains, in single-spaced words."""
-    found = [(m.start(), m.end(), rule) for keyword, rules in signatures().items() if keyword in words
+    padded = b" " + words + b" "
+    found = [(m.start(), m.end(), rule) for keyword, rules in signatures().items() if keyword in padded
              for rule in rules for m in rule.pattern.finditer(words)]
     found.sort(key=lambda f: (f[0], -f[1], f[2].priority))
     kept: list[tuple[int, int, Signature]] = []
@@ -128,13 +129,13 @@ def detect(words: bytes) -> list[tuple[int, int, Signature]]:
 
 def scan(text: str | None) -> tuple[int, int, int | None, int | None, str, str, float]:
     """Word count, base phrase count, first and last base word, base labels, all labels, certainty."""
-    words = (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split(b" ")
-    words = [w for w in words if w]
+    words = (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split()
     joined, places, base = b" ".join(words), [], set()
     for phrase, label in BASE_PHRASES.items():
-        for found in re.finditer(rf"(?<![^ ]){phrase}(?![^ ])".encode(), joined):
-            places.append(joined.count(b" ", 0, found.start()))
-            base.add(label)
+        if phrase.encode() in joined:
+            for found in re.finditer(rf"(?<![^ ]){phrase}(?![^ ])".encode(), joined):
+                places.append(joined.count(b" ", 0, found.start()))
+                base.add(label)
     found = detect(joined)
     labels = base | {rule.label for _, _, rule in found}
     score = max([1.0] * bool(base) + [rule.certainty for _, _, rule in found], default=0.0)
