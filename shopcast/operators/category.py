@@ -23,15 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcast.functions.numeric import neg_inf, pos_inf
-from shopcast.operators.joins import broadcast_if_bounded
 from shopcast.operators.monthly import KEY
 from shopcast.operators.ordering import ordered_position
 
 CATEGORY_FEATURES = ["avg_sales_per_category", "category_trend_last_3m", "category_sales_rank"]
 
-# Rank lookups larger than this stay shuffle joins.
-RANK_TABLE_BROADCAST_ROWS = 2_000_000
-
 
 def category_means(panel: DataFrame, group: str, target: str = "item_cnt_month") -> DataFrame:
     return panel.groupBy(group).agg(F.avg(target).alias("avg_sales_per_category"))
@@ -70,10 +66,8 @@ def add_category_features(panel: DataFrame, group: str = "main_category_id",
                           target: str = "item_cnt_month") -> DataFrame:
     """Add avg_sales_per_category, category_trend_last_3m, category_sales_rank."""
     keyed = panel.where(F.col(group).isNotNull())
-    means = broadcast_if_bounded(category_means(keyed, group, target))
-    ranks = broadcast_if_bounded(
-        category_ranks(keyed, group, target).withColumnRenamed(group, "_g"),
-        RANK_TABLE_BROADCAST_ROWS)
+    means = category_means(keyed, group, target)
+    ranks = category_ranks(keyed, group, target).withColumnRenamed(group, "_g")
     trended = with_category_trend(keyed, group, target)
     feats = (trended.join(means, group, "left")
              .join(ranks, (F.col(group) == F.col("_g")) & (F.col(target) == F.col("_y")), "left")

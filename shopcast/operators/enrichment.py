@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopcast.operators.joins import broadcast_if_bounded
 from shopcast.operators.translation import translate_column
 
 ENRICHED_COLUMNS = ["date", "date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day",
@@ -31,10 +30,10 @@ def enrich_sales(clean: DataFrame, shops_es: DataFrame, items: DataFrame,
     dimension yields a row per match.  Each dimension is broadcast when its
     checked row count allows, so the fact table is never shuffled for it.
     """
-    s = broadcast_if_bounded(shops_es.select("shop_id", "shop_name", "shop_name_es"))
-    i = broadcast_if_bounded(items.select("item_id", "item_name", "item_category_id"))
-    c = broadcast_if_bounded(categories_es.select("item_category_id", "item_category_name",
-                                                  "item_category_name_es"))
+    s = shops_es.select("shop_id", "shop_name", "shop_name_es")
+    i = items.select("item_id", "item_name", "item_category_id")
+    c = categories_es.select("item_category_id", "item_category_name",
+                                                  "item_category_name_es")
     joined = (clean.join(s, "shop_id", "left")
               .join(i, "item_id", "left")
               .join(c, "item_category_id", "left"))

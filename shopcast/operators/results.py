@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopcast.operators.joins import broadcast_if_bounded
 
 SPLITS = ("Train", "Test")
 ALL_ROWS = "Todos"
@@ -82,7 +81,7 @@ def dashboard_metrics(results: DataFrame) -> DataFrame:
 def attach_month(results: DataFrame, months: DataFrame) -> DataFrame:
     """Add ``month_year`` from a (date_block_num, month_year) lookup; null
     where the lookup lacks the month."""
-    m = broadcast_if_bounded(months.select("date_block_num", "month_year"))
+    m = months.select("date_block_num", "month_year")
     return results.join(m, "date_block_num", "left").select(*results.columns, "month_year")
 
 

@@ -12,7 +12,7 @@ from shopcast.operators import results
 from shopcast.operators.cleaning import month_lookup
 from shopcast.operators.profiling import describe_numeric
 from shopcast.plans import staging
-from shopcast.session import dataset_tag, run_dir
+from shopcast.session import fresh_dir
 from shopcast.sources.readers import read_csv, read_table
 from shopcast.sources.schemas import FORECAST_RESULTS
 from shopcast.sources.sinks import write_csv, write_parquet
@@ -58,7 +58,7 @@ def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard: stores the preview and the numeric summary of the
     unfiltered table, and returns the rounded metric tiles per option."""
     res = uploaded_results(spark, data_dir)
-    out = run_dir(spark, "dashboard", dataset_tag(data_dir))
+    out = fresh_dir(spark, "dashboard")
     write_parquet(results.preview(res, 5), f"{out}/preview")
     write_parquet(describe_numeric(res), f"{out}/summary")
     return results.dashboard_metrics(res)
@@ -80,7 +80,7 @@ def monthly_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame
 def export_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the results as a headed CSV folder and read it back with the
     declared schema; the rows equal the input exactly."""
-    path = run_dir(spark, "exports", dataset_tag(data_dir), "forecast_results_csv")
+    path = fresh_dir(spark, "forecast-results-csv")
     write_csv(uploaded_results(spark, data_dir), path)
     return read_csv(spark, path, FORECAST_RESULTS)
 

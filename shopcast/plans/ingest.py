@@ -56,7 +56,7 @@ def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         if empty:
             raise TableValidationError(f"table {name} has all-null columns {empty}")
         counts[name] = c
-    out_root = run_dir(spark, "raw", dataset_tag(data_dir))
+    out_root = run_dir(spark, "raw", dataset_tag(spark, data_dir))
     for name, df in tables.items():
         write_parquet(df, f"{out_root}/{name}")
     parts = []
@@ -84,11 +84,6 @@ def clean_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.cleaned(spark, data_dir).select(*cleaning.CLEAN_COLUMNS)
 
 
-def quarantined_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily sales rows rejected for an invalid sale day, with the reason."""
-    return staging.quarantined(spark, data_dir)
-
-
 def translate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shops and categories with Spanish names from the lookup; untranslated
     names pass through unchanged."""
@@ -119,7 +114,7 @@ def filter_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows or columns of the daily sales breaking each validation rule."""
-    return validation_report(staging.sales(spark, data_dir))
+    return validation_report(read_table(spark, data_dir, "sales_train", complete=False))
 
 
 def parse_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from shopcast.operators import preparation as prep
 from shopcast.operators.monthly import KEY
 from shopcast.operators.ordering import contiguous_folds, ordered_position
 from shopcast.plans import staging
-from shopcast.session import dataset_tag, run_dir
+from shopcast.session import dataset_tag, fresh_dir, run_dir
 from shopcast.sources.sinks import write_parquet
 
 _LOCK = threading.Lock()
@@ -25,7 +25,7 @@ _STATES: dict[str, prep.PreparationState] = {}
 def fitted_state(spark: SparkSession, data_dir: str) -> prep.PreparationState:
     """The preparation fitted on the stored feature table, once per run; the
     fitted state is stored as JSON beside the prepared table."""
-    path = run_dir(spark, "prepared", dataset_tag(data_dir))
+    path = run_dir(spark, "prepared", dataset_tag(spark, data_dir))
     with _LOCK:
         if path not in _STATES:
             state = prep.fit_preparation(staging.features(spark, data_dir))
@@ -103,7 +103,7 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     written as a table; the fitted state is stored beside it."""
     state = fitted_state(spark, data_dir)
     long = prep.prepared_long(prepared_table(spark, data_dir), state)
-    path = run_dir(spark, "prepared", dataset_tag(data_dir), "long")
+    path = fresh_dir(spark, "prepared-long")
     write_parquet(long, path)
     return spark.read.parquet(path)
 

@@ -12,7 +12,7 @@ from shopcast.operators.monthly import KEY
 from shopcast.operators.ordering import row_ids
 from shopcast.operators.preparation import train_month_cutoff
 from shopcast.plans import features, staging, training
-from shopcast.session import dataset_tag, run_dir
+from shopcast.session import fresh_dir
 from shopcast.sources.sinks import write_csv, write_parquet
 
 RESULT_COLUMNS = ["id", "date_block_num", "shop_id", "item_id", "categoria_moda", "item_moda",
@@ -49,9 +49,9 @@ def label_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest predictions, row ids and modal names for every panel row,
     written as the final results CSV folder."""
-    scored = training.batch_predict(spark, data_dir)
+    scored = training.train_and_predict(spark, data_dir)
     results = _label(scored, spark, data_dir)
-    out = run_dir(spark, "results", dataset_tag(data_dir))
+    out = fresh_dir(spark, "results")
     write_parquet(results, f"{out}/results")
     stored = spark.read.parquet(f"{out}/results").select(*RESULT_COLUMNS)
     write_csv(stored, f"{out}/results_csv")
@@ -69,7 +69,7 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
               .groupBy("month_year", "flag")
               .agg(F.sum("item_cnt_month").alias("item_cnt_month"),
                    F.sum("y_predict").alias("y_predict")))
-    out = run_dir(spark, "results", dataset_tag(data_dir), "monthly_report")
+    out = fresh_dir(spark, "monthly-report")
     write_parquet(report, out)
     return spark.read.parquet(out).select("month_year", "flag", "item_cnt_month", "y_predict")
 

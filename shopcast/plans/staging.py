@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopcast.functions.numeric import nan_to_null
 from shopcast.operators.category import add_category_features
 from shopcast.operators.cleaning import clean_sales
 from shopcast.operators.enrichment import enrich_sales, spanish_dimensions
@@ -41,7 +42,7 @@ _SCALARS: dict[str, object] = {}
 
 
 def stage_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return run_dir(spark, "stages", dataset_tag(data_dir), name)
+    return run_dir(spark, "stages", dataset_tag(spark, data_dir), name)
 
 
 def materialize(spark: SparkSession, data_dir: str, name: str,
@@ -74,7 +75,9 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Also stores the rejected rows, with a reason, as stage ``quarantine``."""
     def build_clean():
-        clean, quarantine = clean_sales(sales(spark, data_dir))
+        clean, quarantine = clean_sales(read_table(spark, data_dir, "sales_train", nan_as_null=False))
+        for column in ("item_price", "item_cnt_day"):
+            clean = clean.withColumn(column, nan_to_null(F.col(column)))
         materialize(spark, data_dir, "quarantine", lambda: quarantine)
         return clean
     return materialize(spark, data_dir, "clean", build_clean)

@@ -9,7 +9,11 @@ from __future__ import annotations
 
 import random
 import threading
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,32 +22,52 @@ from shopcast.operators.forecast import ar_forecasts, next_month_rows, seasonal_
 from shopcast.operators.monthly import KEY
 from shopcast.operators.preparation import TARGET
 from shopcast.plans import preparation, staging
-from shopcast.session import dataset_tag, run_dir
+from shopcast.session import dataset_tag, fresh_dir, shared_dir
 from shopcast.sources.readers import read_table
 
 _LOCK = threading.RLock()
-_SAVED: set[str] = set()
 
+FOLDS = 3
+SEARCH_THREADS = 4
 FOREST = models.ForestSettings()
 BOOSTING = models.BoostingSettings()
 
 
-def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return run_dir(spark, "models", dataset_tag(data_dir), name)
+def _register(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder that lists the models saved under a name for this input."""
+    return shared_dir(spark, "models", dataset_tag(spark, data_dir), name)
 
 
-def _save(model, path: str) -> None:
-    model.write().overwrite().save(path)
-    _SAVED.add(path)
+def _save(spark: SparkSession, data_dir: str, name: str, model) -> None:
+    """Save a model in a new folder and list it, so this and later jobs find it."""
+    path = fresh_dir(spark, "models", name)
+    model.write().save(path)
+    spark.createDataFrame([(path,)], "path string").withColumn("saved", F.current_timestamp()) \
+        .coalesce(1).write.mode("append").json(_register(spark, data_dir, name))
+
+
+def load_saved(spark: SparkSession, data_dir: str, name: str) -> PipelineModel:
+    """The model last saved under a name for this input, by this or an earlier job.
+
+    Raises FileNotFoundError when there is none.
+    """
+    try:
+        newest = spark.read.schema("path string, saved timestamp").json(_register(spark, data_dir, name)) \
+            .orderBy(F.desc("saved")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        newest = None
+    if newest is None:
+        raise FileNotFoundError(f"no trained model {name!r} for {data_dir}")
+    return models.load_model(newest.path)
 
 
 def _fit_and_report(spark, data_dir, regressor, name: str) -> DataFrame:
     state = preparation.fitted_state(spark, data_dir)
     panel = staging.features(spark, data_dir)
     fitted = models.fit(panel, state, regressor)
-    path = model_path(spark, data_dir, name)
-    with _LOCK:
-        _save(fitted, path)
+    _save(spark, data_dir, name, fitted)
     return models.rmse_by_flag(models.predict(fitted, panel, state))
 
 
@@ -61,27 +85,27 @@ def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_report(spark, data_dir, models.boosted_trees(BOOSTING), "boosted_trees")
 
 
-def saved_forest(spark: SparkSession, data_dir: str) -> str:
-    """Path of this run's saved forest, training it first if the run has not."""
-    path = model_path(spark, data_dir, "forest")
-    with _LOCK:
-        if path not in _SAVED:
-            train_forest_model(spark, data_dir).collect()
-    return path
+def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel row scored by the saved forest, beside key, flag and units.
 
+    Fails when no forest was trained on this input."""
+    model = load_saved(spark, data_dir, "forest")
+    return models.predict(model, staging.features(spark, data_dir), preparation.fitted_state(spark, data_dir))
 
-def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every panel row scored by the saved forest, beside key, flag and units."""
-    state = preparation.fitted_state(spark, data_dir)
-    model = models.load_model(saved_forest(spark, data_dir))
-    return models.predict(model, staging.features(spark, data_dir), state)
 
+def train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the forest unless this input has one, then score every panel row."""
+    ensure_forest(spark, data_dir)
+    return batch_predict(spark, data_dir)
 
-def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the saved forest from storage (no refit) and score the panel."""
-    path = saved_forest(spark, data_dir)
-    state = preparation.fitted_state(spark, data_dir)
-    return models.predict(models.load_model(path), staging.features(spark, data_dir), state)
+
+def ensure_forest(spark: SparkSession, data_dir: str) -> None:
+    """Train and save the forest unless one was saved for this input."""
+    with _LOCK:
+        try:
+            load_saved(spark, data_dir, "forest")
+        except FileNotFoundError:
+            train_forest_model(spark, data_dir)
 
 
 def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,51 +122,77 @@ def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
         fitted.append(m)
         scores.append((name, tr, va))
     best = models.select_best(scores)
-    with _LOCK:
-        _save(fitted[best], model_path(spark, data_dir, "selected"))
+    _save(spark, data_dir, "selected", fitted[best])
     rows = [(n, tr, va, i == best) for i, (n, tr, va) in enumerate(scores)]
     return spark.createDataFrame(
         rows, "model string, train_rmse double, val_rmse double, chosen boolean")
 
 
-def _train_with_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    folds = preparation.training_folds(spark, data_dir).select(*KEY, "fold")
-    return staging.features(spark, data_dir).join(folds, KEY, "inner") \
-        .withColumn("flag", F.lit("Train"))
+def _search_rows(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """The fitted preparation, and the training rows with features and fold, stored once."""
+    preparing = models.preparation_pipeline(preparation.fitted_state(spark, data_dir))
+    panel = staging.features(spark, data_dir).withColumn("flag", F.lit("Train"))
+    prepare = preparing.fit(panel)
 
+    def build() -> DataFrame:
+        folds = preparation.training_folds(spark, data_dir).select(*KEY, "fold")
+        return prepare.transform(panel).join(folds, KEY).select(*KEY, TARGET, "features", "fold")
+    return prepare, staging.materialize(spark, data_dir, "search_rows", build)
 
-def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-fold cross-validated RMSE of the forest over trees {100, 200} x
-    depth {10, 20}; the best setting is refitted on all training rows and saved."""
-    state = preparation.fitted_state(spark, data_dir)
-    reg = models.forest(FOREST)
-    grid = [(t, d) for t in (100, 200) for d in (10, 20)]
-    maps = [{reg.numTrees: t, reg.maxDepth: d} for t, d in grid]
-    metrics, best_model = models.cross_validate(_train_with_folds(spark, data_dir), state, reg,
-                                                maps)
-    best = min(range(len(grid)), key=lambda i: (metrics[i], i))
-    with _LOCK:
-        _save(best_model, model_path(spark, data_dir, "grid_search"))
-    rows = [(t, d, m, i == best) for i, ((t, d), m) in enumerate(zip(grid, metrics))]
+
+def _search(spark: SparkSession, data_dir: str, name: str, settings: list[tuple], kinds: list, score, error,
+            refit) -> list[tuple]:
+    """Mean error of each setting over the folds; the best is refitted on all rows and saved.
+
+    Settings of one kind share their fits: ``score`` fits a kind on a fold's
+    training rows and scores the held-out ones, and ``error`` picks a setting's
+    error from those scores by (kind, fold).
+    """
+    prepare, rows = _search_rows(spark, data_dir)
+    jobs = [(kind, k) for kind in kinds for k in range(FOLDS)]
+    with ThreadPoolExecutor(SEARCH_THREADS) as pool:
+        scored = dict(zip(jobs, pool.map(lambda job: score(job[0], rows.where(F.col("fold") != job[1]),
+                                                           rows.where(F.col("fold") == job[1])), jobs)))
+    errors = [sum(error(setting, scored, k) for k in range(FOLDS)) / FOLDS for setting in settings]
+    best = min(range(len(settings)), key=lambda i: (errors[i], i))
+    _save(spark, data_dir, name, PipelineModel([*prepare.stages, refit(settings[best]).fit(models.laid_out(rows))]))
+    return [(*setting, error, i == best) for i, (setting, error) in enumerate(zip(settings, errors))]
+
+
+def grid_search(spark: SparkSession, data_dir: str, trees: tuple[int, int] = (100, 200),
+                depths: tuple[int, ...] = (10, 20)) -> DataFrame:
+    """Three-fold cross-validated RMSE of the forest over numbers of trees x
+    depths; the best setting is refitted on all training rows and saved.
+
+    Trees are independent, so the small forest's trees are part of the large one."""
+    settings = [(t, d) for t in trees for d in depths]
+    rows = _search(spark, data_dir, "grid_search", settings, list(depths),
+                   lambda d, train, held: models.forest_errors(train, held, trees, replace(FOREST, max_depth=d)),
+                   lambda s, scored, k: scored[s[1], k][trees.index(s[0])],
+                   lambda best: models.forest(replace(FOREST, num_trees=best[0], max_depth=best[1])))
     return spark.createDataFrame(
         rows, "num_trees bigint, max_depth bigint, mean_cv_rmse double, best boolean")
 
 
-def random_search(spark: SparkSession, data_dir: str, n_iter: int = 10) -> DataFrame:
+def random_search(spark: SparkSession, data_dir: str, n_iter: int = 10,
+                  rounds: tuple[int, ...] = (100, 200), depths: tuple[int, ...] = (3, 6),
+                  rates: tuple[float, ...] = (0.01, 0.1)) -> DataFrame:
     """Three-fold cross-validated RMSE of boosted trees over a seeded sample of
-    min(n_iter, 8) settings of rounds {100, 200} x depth {3, 6} x rate
-    {0.01, 0.1}; the best is refitted on all training rows and saved."""
-    state = preparation.fitted_state(spark, data_dir)
-    reg = models.boosted_trees(BOOSTING)
-    space = [(it, d, lr) for it in (100, 200) for d in (3, 6) for lr in (0.01, 0.1)]
+    at most ``n_iter`` settings of rounds x depth x rate; the best is refitted
+    on all training rows and saved.
+
+    A model of 100 rounds is the first half of one of 200, so settings that
+    differ in the rounds only share a fit."""
+    space = [(it, d, lr) for it in rounds for d in depths for lr in rates]
     sampled = sorted(random.Random(42).sample(space, min(n_iter, len(space))))
-    maps = [{reg.maxIter: it, reg.maxDepth: d, reg.stepSize: lr} for it, d, lr in sampled]
-    metrics, best_model = models.cross_validate(_train_with_folds(spark, data_dir), state, reg,
-                                                maps)
-    best = min(range(len(sampled)), key=lambda i: (metrics[i], i))
-    with _LOCK:
-        _save(best_model, model_path(spark, data_dir, "random_search"))
-    rows = [(it, d, lr, m, i == best) for i, ((it, d, lr), m) in enumerate(zip(sampled, metrics))]
+
+    def score(kind: tuple, train: DataFrame, held: DataFrame) -> list[float]:
+        most = max(it for it, *rest in sampled if tuple(rest) == kind)
+        settings = replace(BOOSTING, max_iter=most, max_depth=kind[0], step_size=kind[1])
+        return models.boosting_errors(train, held, settings)
+    rows = _search(spark, data_dir, "random_search", sampled, sorted({(d, lr) for _, d, lr in sampled}), score,
+                   lambda s, scored, k: scored[s[1:], k][s[0] - 1], lambda best: models.boosted_trees(
+                       replace(BOOSTING, max_iter=best[0], max_depth=best[1], step_size=best[2])))
     return spark.createDataFrame(
         rows, "max_iter bigint, max_depth bigint, step_size double, mean_cv_rmse double, "
               "best boolean")
@@ -157,11 +207,12 @@ def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
     fills.  The saved forest scores the rows.
     """
     pairs = read_table(spark, data_dir, "forecast_pairs")
-    rows = next_month_rows(staging.features(spark, data_dir), pairs)
-    model = models.load_model(saved_forest(spark, data_dir))
-    scored = model.transform(rows.withColumn("flag", F.lit("Forecast"))
-                             .withColumn(TARGET, F.lit(None).cast("double")))
-    return scored.join(pairs.select("ID", "shop_id", "item_id"), ["shop_id", "item_id"], "inner") \
+    series = pairs.select("shop_id", "item_id").distinct()
+    rows = next_month_rows(staging.features(spark, data_dir), series)
+    ensure_forest(spark, data_dir)
+    scored = load_saved(spark, data_dir, "forest").transform(
+        rows.withColumn("flag", F.lit("Forecast")).withColumn(TARGET, F.lit(None).cast("double")))
+    return pairs.select("ID", "shop_id", "item_id").join(scored, ["shop_id", "item_id"]) \
         .select("ID", "shop_id", "item_id", "date_block_num",
                 F.col(models.PREDICTION).cast("double").alias("item_cnt_month"))
 

@@ -17,9 +17,13 @@ import time
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from shopcast.sources.schemas import SCHEMAS
 
 _RUN_ID = time.strftime("%Y%m%d-%H%M%S") + "-" + uuid.uuid4().hex[:8]
 _LOCK = threading.Lock()
+_LOCAL_ROOT: dict[str, str] = {}
 
 
 def build_session(master: str = "local[*]", app_name: str = "shopcast",
@@ -49,21 +53,19 @@ def build_session(master: str = "local[*]", app_name: str = "shopcast",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent and Spark runs in local mode (tests, a laptop)
-    a fresh private folder is created and registered as the checkpoint
-    folder.  On a cluster the setting is required, because a machine-local
+    Without that setting, a session in local mode works in one private folder
+    per process.  On a cluster the setting is required, because a machine-local
     folder would not be visible to other executors.
     """
     with _LOCK:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
-            root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        if not root:
-            if not spark.sparkContext.master.startswith("local"):
+            if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
                 raise RuntimeError(
                     "spark.checkpoint.dir must name a shared folder when running on a cluster")
-            root = tempfile.mkdtemp(prefix="shopcast-")
-            spark.conf.set("spark.checkpoint.dir", root)
+            if "path" not in _LOCAL_ROOT:
+                _LOCAL_ROOT["path"] = tempfile.mkdtemp(prefix="shopcast-")
+            root = _LOCAL_ROOT["path"]
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
@@ -74,9 +76,27 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "shopcast", _RUN_ID, *parts])
 
 
-def dataset_tag(data_dir: str) -> str:
-    """A short, stable, path-safe name for a folder of input tables."""
-    norm = os.path.normpath(data_dir)
-    base = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(norm)) or "data"
-    digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
+def fresh_dir(spark: SparkSession, *parts: str) -> str:
+    """A new path for each call, so a result never overwrites one still being read."""
+    return run_dir(spark, *parts, uuid.uuid4().hex[:12])
+
+
+def shared_dir(spark: SparkSession, *parts: str) -> str:
+    """A path that later jobs with the same shared root find again."""
+    return "/".join([shared_root(spark), "shopcast", *parts])
+
+
+def dataset_tag(spark: SparkSession, data_dir: str) -> str:
+    """A short, path-safe name for the present content of a folder of input tables.
+
+    It changes when a retail table's files, their sizes or their change times
+    do.  Only the file listing is read.
+    """
+    base = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(data_dir.rstrip("/"))) or "data"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+             .select("path", "length", "modificationTime")
+             .where(F.col("path").rlike(f"/({'|'.join(SCHEMAS)})[.](parquet|csv)")))
+    state = files.agg(F.count(F.lit(1)).alias("n"),
+                      F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("x")).first()
+    digest = hashlib.sha1(f"{data_dir.rstrip('/')} {state.n} {state.x}".encode()).hexdigest()[:16]
     return f"{base}-{digest}"

@@ -32,8 +32,11 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               fmt: str = "parquet", nan_as_null: bool = True) -> DataFrame:
-    """Read one retail table from ``data_dir`` with its declared schema."""
+               fmt: str = "parquet", nan_as_null: bool = True, complete: bool = True) -> DataFrame:
+    """Read one retail table from ``data_dir`` with its declared schema.
+
+    ``complete=False`` reads the table as it is, for reports on what is wrong with it.
+    """
     schema = SCHEMAS[name]
     path = table_path(data_dir, name, fmt)
     if fmt == "parquet":
@@ -42,6 +45,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
         df = read_csv(spark, path, schema)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
+    if not complete:
+        return df
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"table {name} lacks declared columns {missing}")
@@ -57,12 +62,13 @@ def read_tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[st
 # CSV dialect shared by the writer and the reader: a header row, RFC 4180
 # quoting with doubled quotes, UTF-8, a marker for null distinct from the
 # empty string, and multi-line values allowed.
+NULL_MARKER = "\x01"
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
-    "nullValue": "\\N",
+    "nullValue": NULL_MARKER,
     "emptyValue": "",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

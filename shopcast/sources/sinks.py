@@ -13,6 +13,7 @@ from shopcast.sources.readers import CSV_OPTIONS
 _WRITE_CSV_OPTIONS = {k: v for k, v in CSV_OPTIONS.items()
                       if k in ("header", "quote", "escape", "encoding", "nullValue", "emptyValue",
                                "ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace")}
+_WRITE_CSV_OPTIONS["emptyValue"] = '""'
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -35,7 +36,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder with no index column.
 
     Quotes are doubled inside quoted values, so commas, tabs, line breaks
-    and quotes in names survive; nulls are written as ``\\N`` so that they
-    read back as nulls rather than empty strings.
+    and quotes in names survive; nulls are written as a control character that
+    no name holds, so they read back as nulls and empty texts as empty texts.
     """
     df.write.mode("overwrite").options(**_WRITE_CSV_OPTIONS).option("quoteAll", "false").csv(path)

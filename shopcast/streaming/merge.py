@@ -12,6 +12,7 @@ interrupted before its commit is simply redone.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from shopcast.functions.numeric import nan_to_null
 
 KEY = ["date_block_num", "shop_id", "item_id"]
 SUMS = ["units_sum", "units_n", "price_sum", "price_n", "daily_rows"]
+STORED = ("date_block_num bigint, shop_id bigint, item_id bigint, units_sum double, units_n bigint, "
+          "price_sum double, price_n bigint, daily_rows bigint")
 STREAM_BASE_YEAR = 2013
 
 
@@ -53,7 +56,9 @@ class MonthlyTable:
         try:
             rows = self.spark.read.schema("batch string, version bigint") \
                 .json(f"{self.root}/_commits").collect()
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
         return {r["batch"]: r["version"] for r in rows}
 
@@ -68,7 +73,7 @@ class MonthlyTable:
         v = self.current_version()
         if v is None:
             return None
-        return self.spark.read.parquet(self._version_path(v)).select(*KEY, *SUMS)
+        return self.spark.read.schema(STORED).parquet(self._version_path(v)).select(*KEY, *SUMS)
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge one batch of daily rows; False when it was merged before."""

@@ -47,9 +47,11 @@ def start_clean_stream(spark: SparkSession, source_dir: str, clean_path: str,
                        available_now: bool = True) -> StreamingQuery:
     """Clean arriving daily sales into ``clean_path`` and ``quarantine_path``."""
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         clean, quarantine = split_by_date_validity(batch)
         _write_batch(clean, clean_path, batch_id)
         _write_batch(quarantine, quarantine_path, batch_id)
+        batch.unpersist()
 
     writer = (read_sales_stream(spark, source_dir, files_per_batch).writeStream
               .foreachBatch(process).option("checkpointLocation", checkpoint))
