@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from shopcast.llm.batches import slices
 from shopcast.llm.hashing import hash_words, mix, shingle_hashes, text_groups
 
 SHINGLE_WORDS = 5
@@ -145,7 +146,7 @@ def find_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
     def search(block: ItemBlock) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = block.index(shingle_words, threshold)
-            for batch in batches:
+            for batch in slices(batches):
                 hits = list(index.matches(batch.column(1).to_pylist()))
                 if hits:
                     rows, ids, sizes, shares = map(list, zip(*hits))
@@ -168,7 +169,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", i
     def clean(block: ItemBlock) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = block.index(shingle_words, threshold)
-            for batch in batches:
+            for batch in slices(batches):
                 keep = np.ones(batch.num_rows, bool)
                 keep[[row for row, *_ in index.matches(batch.column(position).to_pylist())]] = False
                 yield batch.filter(pa.array(keep))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopcast.llm.batches import slices
 from shopcast.llm.hashing import text_groups
 
 UNDETERMINED = "und"
@@ -116,7 +117,7 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(BUCKETS + 1, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             for counts in gram_counts(batch.column(0).to_pylist()):
                 if counts is not None:
                     totals[:-1] += counts > 0
@@ -244,7 +245,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
                            T.StructField("score", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             names, scores = shared.value.predict(batch.column(position).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)],
                                              names=schema.names)
