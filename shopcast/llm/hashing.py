@@ -15,8 +15,8 @@ from functools import cache
 
 import numpy as np
 
-SEGMENT_BYTES = 1 << 21
-GROUP_CHARS = 1 << 21
+SEGMENT_BYTES = 1 << 19
+GROUP_CHARS = 1 << 19
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
 _SPACES = b" \t\n\x0b\x0c\r"

@@ -32,13 +32,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopcast.llm.batches import slices
 from shopcast.llm.storage import stored
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
 GROUP_ROWS = 20_000
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 150_000
 # The pre-tokenisation pattern that belongs to the byte-level vocabulary.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE_RUN = re.compile(r" \s|\s ")
@@ -95,7 +96,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = TokenCounter(ranks.value)
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for i, value in enumerate(batch.column(1)):
                 ids = counter.ids(value.as_py())
