@@ -43,14 +43,3 @@ def is_finite(col: Column) -> Column:
 def finite_or_null(col: Column) -> Column:
     """The value when it is finite, else null."""
     return F.when(is_finite(col), col)
-
-
-def exact_quantiles(col: Column, probabilities: list[float]) -> Column:
-    """Exact linear-interpolation quantiles, as an array in the given order.
-
-    ``percentile`` interpolates at 0-based position (n - 1) * q of the sorted
-    values, which is the rule the reports state.  It keeps every distinct
-    value of a group in one buffer, so tables too large for that should use
-    the approximate reports instead.
-    """
-    return F.percentile(col, F.array(*[F.lit(float(p)) for p in probabilities]))

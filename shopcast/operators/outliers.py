@@ -4,7 +4,7 @@ Each rule is two jobs: a one-row aggregate for its bounds, then a narrow
 filter with the bounds as literals (so Parquet scans can skip row groups).
 Rows with a null price are always kept.  Exact quantiles interpolate at
 0-based position (n - 1) * q; the approximate variants bound the rank error
-for tables too large for exact percentiles.
+and need a single scan.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopcast.functions.numeric import exact_quantiles
+from shopcast.operators.quantiles import exact_quantiles
 from shopcast.operators.stats import global_row
 
 # Rank accuracy of percentile_approx: relative rank error is 1 / accuracy.
@@ -29,11 +29,9 @@ def _keep_within(df: DataFrame, column: str, lower, upper) -> DataFrame:
 def quantile_bounds(df: DataFrame, column: str, probabilities: list[float],
                     approximate: bool = False) -> list[float | None]:
     c = F.col(column)
-    if approximate:
-        q = F.percentile_approx(c, [float(p) for p in probabilities], APPROX_ACCURACY)
-    else:
-        q = exact_quantiles(c, probabilities)
-    values = global_row(df, q.alias("q"))["q"]
+    if not approximate:
+        return exact_quantiles(df, {column: c}, probabilities)[column]
+    values = global_row(df, F.percentile_approx(c, [float(p) for p in probabilities], APPROX_ACCURACY))[0]
     return list(values) if values is not None else [None] * len(probabilities)
 
 
@@ -62,8 +60,7 @@ def remove_outliers_zscore(df: DataFrame, column: str = "item_price",
                            threshold: float = 3.0) -> DataFrame:
     """Drop rows with |value - mean| > threshold * population std.
 
-    A zero deviation removes nothing.  The test is written as a closed range
-    so that it is a plain pushed-down filter on the column.
+    A zero deviation removes nothing.
     """
     m = zscore_moments(df, column)
     if m["mean"] is None or not m["std_pop"]:
@@ -91,20 +88,16 @@ def outlier_summary(df: DataFrame, column: str = "item_price", iqr_factor: float
 
     Counts are over non-null values.  The z-score row reports mean +/- t *
     sample std as its bounds but counts outliers with the population std, so
-    its counts need not match its bounds.  Two passes: one aggregate for all
-    statistics, one for all three outlier counts.
+    its counts need not match its bounds.
     """
     c = F.col(column)
-    probs = [0.25, 0.75, lower_pct, upper_pct]
-    q = (F.percentile_approx(c, probs, APPROX_ACCURACY) if approximate else exact_quantiles(c, probs))
     st = global_row(df, F.count(c).alias("n"), F.avg(c).alias("mean"),
-                    F.stddev_pop(c).alias("std_pop"), F.stddev_samp(c).alias("std_samp"),
-                    q.alias("q"))
+                    F.stddev_pop(c).alias("std_pop"), F.stddev_samp(c).alias("std_samp"))
     spark = df.sparkSession
     n = st["n"]
     if not n:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
-    q1, q3, plo, phi = st["q"]
+    q1, q3, plo, phi = quantile_bounds(df, column, [0.25, 0.75, lower_pct, upper_pct], approximate)
     iqr = q3 - q1
     iqr_lo, iqr_hi = q1 - iqr_factor * iqr, q3 + iqr_factor * iqr
     mean, s_pop, s_samp = st["mean"], st["std_pop"], st["std_samp"]

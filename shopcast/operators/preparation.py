@@ -20,8 +20,9 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopcast.functions.numeric import exact_quantiles, finite_or_null, is_finite
+from shopcast.functions.numeric import finite_or_null, is_finite
 from shopcast.operators.monthly import KEY
+from shopcast.operators.quantiles import exact_quantiles
 from shopcast.operators.stats import global_row
 
 TARGET = "item_cnt_month"
@@ -184,17 +185,14 @@ def fit_null_fills(train: DataFrame) -> dict[str, float | None]:
     """0 for the lags; the median of non-null training values (infinities
     counted as values) for the other filled columns."""
     medians = [c for c in FILLED if c not in LAG_COLUMNS]
-    row = global_row(train, *[exact_quantiles(F.col(c), [0.5])[0].alias(c) for c in medians])
-    fills = {c: 0.0 for c in LAG_COLUMNS}
-    fills.update({c: row[c] for c in medians})
-    return {c: fills[c] for c in FILLED}
+    found = exact_quantiles(train, {c: F.col(c) for c in medians}, [0.5])
+    return {c: found[c][0] if c in found else 0.0 for c in FILLED}
 
 
 def fit_inf_fills(train: DataFrame, state: PreparationState) -> dict[str, float | None]:
     """Median of the finite training values after the null fill."""
-    row = global_row(train, *[exact_quantiles(finite_or_null(state.filled(c)), [0.5])[0].alias(c)
-                              for c in FILLED])
-    return {c: row[c] for c in FILLED}
+    found = exact_quantiles(train, {c: finite_or_null(state.filled(c)) for c in FILLED}, [0.5])
+    return {c: found[c][0] for c in FILLED}
 
 
 def fit_pruning(train: DataFrame, state: PreparationState,

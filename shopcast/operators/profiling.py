@@ -2,9 +2,8 @@
 
 Each profile is one aggregation pass that computes every column's figures
 together (partial aggregates combine map-side), followed by an unpivot of
-the single result row into one row per column.  Quantiles are exact
-linear-interpolation percentiles; for tables too large for that, see the
-approximate quantile report in :mod:`shopcast.operators.outliers`.
+the single result row into one row per column.  Quantiles are exact, with
+linear interpolation, and are found by a few more scans.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopcast.functions.numeric import exact_quantiles
+from shopcast.operators.quantiles import exact_quantiles
 from shopcast.operators.stats import global_row
 from shopcast.sources.schemas import sql_type_name
 
@@ -57,11 +56,17 @@ def table_info(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _quartiles(df: DataFrame, columns: list[str]) -> dict[str, list]:
+    """The three quartiles of each column, as literals."""
+    found = exact_quantiles(df, {c: F.col(c) for c in columns}, [0.25, 0.5, 0.75]) if columns else {}
+    return {c: [F.lit(q).cast("double") for q in quartiles] for c, quartiles in found.items()}
+
+
 def _numeric_aggs(c: str, i: int) -> list:
     x = F.col(c).cast("double")
     return [F.count(x).alias(f"_c{i}"), F.avg(x).alias(f"_m{i}"),
             F.stddev_samp(x).alias(f"_s{i}"), F.min(x).alias(f"_lo{i}"),
-            exact_quantiles(x, [0.25, 0.5, 0.75]).alias(f"_q{i}"), F.max(x).alias(f"_hi{i}")]
+            F.max(x).alias(f"_hi{i}")]
 
 
 def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -71,10 +76,11 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
     aggs = [a for i, c in enumerate(columns) for a in _numeric_aggs(c, i)]
     counted = df.agg(*aggs)
+    quartiles = _quartiles(df, columns)
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"_c{i}").cast("bigint").alias("count"),
                         F.col(f"_m{i}").alias("mean"), F.col(f"_s{i}").alias("std"),
-                        F.col(f"_lo{i}").alias("min"), F.col(f"_q{i}")[0].alias("q25"),
-                        F.col(f"_q{i}")[1].alias("q50"), F.col(f"_q{i}")[2].alias("q75"),
+                        F.col(f"_lo{i}").alias("min"), quartiles[c][0].alias("q25"),
+                        quartiles[c][1].alias("q50"), quartiles[c][2].alias("q75"),
                         F.col(f"_hi{i}").alias("max"))
                for i, c in enumerate(columns)]
     return _unpivot_structs(counted, structs)
@@ -92,6 +98,7 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
             aggs += _numeric_aggs(f.name, i)
         structs_src.append((i, f, numeric))
     counted = df.agg(*aggs)
+    quartiles = _quartiles(df, [f.name for _, f, numeric in structs_src if numeric])
     null_d = F.lit(None).cast("double")
     structs = []
     for i, f, numeric in structs_src:
@@ -105,23 +112,22 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
             (F.col(f"_m{i}") if numeric else null_d).alias("mean"),
             (F.col(f"_s{i}") if numeric else null_d).alias("std"),
             (F.col(f"_lo{i}") if numeric else null_d).alias("min"),
-            (F.col(f"_q{i}")[0] if numeric else null_d).alias("q25"),
-            (F.col(f"_q{i}")[1] if numeric else null_d).alias("median"),
-            (F.col(f"_q{i}")[2] if numeric else null_d).alias("q75"),
+            (quartiles[f.name][0] if numeric else null_d).alias("q25"),
+            (quartiles[f.name][1] if numeric else null_d).alias("median"),
+            (quartiles[f.name][2] if numeric else null_d).alias("q75"),
             (F.col(f"_hi{i}") if numeric else null_d).alias("max")))
     return _unpivot_structs(counted, structs)
 
 
 def box_stats(df: DataFrame, column: str = "item_price") -> DataFrame:
     """Mean, quartiles, whiskers at the furthest values within 1.5 IQR of the
-    quartiles, and the count of values beyond the whiskers.  Two passes."""
+    quartiles, and the count of values beyond the whiskers."""
     c = F.col(column)
-    st = global_row(df, exact_quantiles(c, [0.25, 0.5, 0.75]).alias("q"))
-    if st["q"] is None:
+    q1, med, q3 = exact_quantiles(df, {column: c}, [0.25, 0.5, 0.75])[column]
+    if q1 is None:
         return df.sparkSession.createDataFrame(
             [], "n bigint, mean double, q1 double, median double, q3 double, "
                 "whisker_low double, whisker_high double, n_beyond bigint")
-    q1, med, q3 = st["q"]
     lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
     return df.agg(
         F.count(c).cast("bigint").alias("n"), F.avg(c).alias("mean"),

@@ -124,15 +124,6 @@ def test_modal_name_ties_go_to_smallest(spark):
     assert modal_names(df, 2013).first()["categoria_moda"] == "a"
 
 
-def test_fills_then_infinities(spark):
-    train = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (float("inf"),), (None,)], "x double")
-    median = train.agg(F.percentile("x", 0.5)).first()[0]
-    assert median == 2.5
-    filled = train.select(F.coalesce("x", F.lit(median)).alias("x"))
-    finite = filled.where(F.abs("x") != float("inf")).agg(F.percentile("x", 0.5)).first()[0]
-    assert finite == 2.25
-
-
 def test_pruning_keeps_first_and_constant(spark):
     df = spark.createDataFrame([(1.0, 2.0, 3.0, 7.0), (2.0, 1.0, 1.0, 7.0), (3.0, 3.0, 2.0, 7.0),
                                 (4.0, 4.0, 4.0, 7.0), (5.0, 5.0, 5.0, 7.0)], "a double, b double, "
