@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcast.operators import models
-from shopcast.operators.forecast import ar_forecasts, next_month_rows, seasonal_forecasts
+from shopcast.operators.forecast import ar_forecasts, next_month_rows, one_month_errors, seasonal_forecasts
 from shopcast.operators.monthly import KEY
 from shopcast.operators.preparation import TARGET
 from shopcast.plans import preparation, staging
@@ -227,3 +227,8 @@ def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's units for every shop-item series by an AR(5) model on
     month-to-month differences, fitted per series by least squares."""
     return ar_forecasts(staging.features(spark, data_dir))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of both per-series models for each of the last three months."""
+    return one_month_errors(staging.features(spark, data_dir))

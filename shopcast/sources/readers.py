@@ -2,12 +2,12 @@
 
 Every reader applies the declared schema, keeps the declared column order
 and turns NaN doubles into nulls, the one normalisation every job expects.
-Parquet is the default format; headed CSV is supported for the uploaded
-results file and for exchanging tables with other tools.
+A table is ``<name>.parquet`` or, where there is none, a headed ``<name>.csv``.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,12 +16,19 @@ from shopcast.functions.numeric import nan_to_null
 from shopcast.sources.schemas import SCHEMAS
 
 
-def normalise(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns in order, cast them, NaN doubles to null."""
+def normalise(df: DataFrame, schema: T.StructType, nan_as_null: bool = True) -> DataFrame:
+    """Select the declared columns in order, cast them and, unless told otherwise, turn NaN into null.
+
+    A date where text is declared becomes the day-first text that raw tables hold.
+    """
     cols = []
     for field in schema.fields:
-        col = F.col(field.name).cast(field.dataType)
-        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        col = F.col(field.name)
+        if isinstance(field.dataType, T.StringType) and \
+                isinstance(df.schema[field.name].dataType, (T.DateType, T.TimestampType)):
+            col = F.date_format(col, "dd.MM.yyyy")
+        col = col.cast(field.dataType)
+        if nan_as_null and isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             col = nan_to_null(col)
         cols.append(col.alias(field.name))
     return df.select(*cols)
@@ -32,27 +39,26 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               fmt: str = "parquet", nan_as_null: bool = True, complete: bool = True) -> DataFrame:
+               nan_as_null: bool = True, complete: bool = True) -> DataFrame:
     """Read one retail table from ``data_dir`` with its declared schema.
 
     ``complete=False`` reads the table as it is, for reports on what is wrong with it.
     """
     schema = SCHEMAS[name]
-    path = table_path(data_dir, name, fmt)
-    if fmt == "parquet":
-        df = spark.read.parquet(path)
-    elif fmt == "csv":
-        df = read_csv(spark, path, schema)
-    else:
-        raise ValueError(f"unsupported format {fmt!r}")
+    try:
+        df = spark.read.parquet(table_path(data_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        texts = spark.read.options(**CSV_OPTIONS).csv(table_path(data_dir, name, "csv"))
+        df = texts.withColumns({f.name: F.col(f.name).cast(f.dataType)
+                                for f in schema.fields if f.name in texts.columns})
     if not complete:
         return df
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"table {name} lacks declared columns {missing}")
-    if nan_as_null:
-        return normalise(df, schema)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return normalise(df, schema, nan_as_null)
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:

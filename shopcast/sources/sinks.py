@@ -32,6 +32,10 @@ def store_table(spark: SparkSession, df: DataFrame, path: str,
     return stored.select(*df.columns)
 
 
+# A file with line breaks in its values is read by one task, so files stay small.
+ROWS_PER_CSV_FILE = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder with no index column.
 
@@ -39,4 +43,5 @@ def write_csv(df: DataFrame, path: str) -> None:
     and quotes in names survive; nulls are written as a control character that
     no name holds, so they read back as nulls and empty texts as empty texts.
     """
-    df.write.mode("overwrite").options(**_WRITE_CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    df.write.mode("overwrite").options(**_WRITE_CSV_OPTIONS) \
+        .option("quoteAll", "false").option("maxRecordsPerFile", ROWS_PER_CSV_FILE).csv(path)
