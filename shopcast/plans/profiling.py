@@ -83,8 +83,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outlier comparison with approximate quantile bounds, for tables too
-    large for exact percentiles."""
+    """The outlier comparison with approximate quantile bounds, which need fewer scans."""
     return outliers.outlier_summary(staging.sales(spark, data_dir), "item_price",
                                     approximate=True)
 
