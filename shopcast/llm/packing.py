@@ -40,6 +40,8 @@ SEPARATOR = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
 GROUP_ROWS = 20_000
 _CACHED_WORDS = 150_000
+# The vocabulary's one added token, which is recognised wherever a text spells it out.
+_ADDED_TOKENS = {"<|endoftext|>": 50256}
 # The pre-tokenisation pattern that belongs to the byte-level vocabulary.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE_RUN = re.compile(r" \s|\s ")
@@ -57,10 +59,11 @@ class TokenCounter:
     known: dict[str, bytes] = field(default_factory=dict)
 
     def __post_init__(self):
-        self.encoding = tiktoken.Encoding("corpus", pat_str=_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("corpus", pat_str=_PATTERN, mergeable_ranks=self.ranks,
+                                          special_tokens=_ADDED_TOKENS)
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def ids(self, text: str | None) -> np.ndarray:
         """The ids, the separator at the end; a null text counts as empty."""

@@ -146,7 +146,8 @@ def vocabulary():
 def test_ids_equal_those_of_the_tokenizer_file(vocabulary):
     reference = Tokenizer.from_file(vocabulary.replace(".tiktoken", ".json"))
     counter = TokenCounter(read_ranks(vocabulary))
-    for text in ["Hello world, it's fine.", "a  b", "a \n b\n\nc", "x\t y ", " lead", "é ß 漢字 12 3", "\n \n ", "a\u00a0 b"]:
+    for text in ["Hello world, it's fine.", "a  b", "a \n b\n\nc", "x\t y ", " lead", "é ß 漢字 12 3", "\n \n ", "a\u00a0 b",
+                 "a <|endoftext|> b<|endoftext|>"]:
         assert counter.ids(text).tolist() == [*reference.encode(text, add_special_tokens=False).ids, 0]
 
 
