@@ -135,8 +135,10 @@ def scan(text: str | None) -> tuple[int, int, int | None, int | None, str, str,
     joined, places, base = b" ".join(words), [], set()
     for phrase, label in BASE_PHRASES.items():
         if phrase.encode() in joined:
+            at = word = 0
             for found in re.finditer(rf"(?<![^ ]){phrase}(?![^ ])".encode(), joined):
-                places.append(joined.count(b" ", 0, found.start()))
+                word, at = word + joined.count(b" ", at, found.start()), found.start()
+                places.append(word)
                 base.add(label)
     found = detect(joined)
     labels = base | {rule.label for _, _, rule in found}
