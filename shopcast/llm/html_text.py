@@ -28,7 +28,9 @@ from pyspark.sql import types as T
 from shopcast.llm.boosting import BoostedTrees, train_boosted_trees
 
 LAYOUTS = 400
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# Comments, tags, declarations, and tags that never end properly, which are skipped.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>"
+                    r"|<[!?][^>]*(?:>|\Z)|</?[a-zA-Z][^<>]*>?", re.S)
 _ATTRIBUTE = re.compile(r"(class|id|role|part)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NAME = re.compile(r"[a-z]+")
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -89,8 +91,8 @@ def parse(markup: str) -> Page:
             continue
         if tag in ("html", "body") and tag in (page.tags[k] for k in stack):
             continue
-        closed, within = ({"p"}, {"td", "li", "div", "article", "section"}) if tag in _BLOCKS else (set(), set())
-        for group, containers in ((closed, within), _CLOSES.get(tag, (set(), set()))):
+        rules = [({"p"}, {"td", "li", "div", "article", "section"})] if tag in _BLOCKS else []
+        for group, containers in rules + ([_CLOSES[tag]] if tag in _CLOSES else []):
             for k in range(len(stack) - 1, 0, -1):
                 if page.tags[stack[k]] in group:
                     del stack[k:]

@@ -24,8 +24,8 @@ VERSION = b"WARC/1.1"
 DERIVATIVES = ("metadata", "conversion")
 _HIDDEN = re.compile(r"<(script|style|head)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)", re.I | re.S)
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol"
-                    r"|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
-_TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
+                    r"|p|pre|section|table|td|th|tr|ul)\b[^>]*(?:>|\Z)", re.I)
+_TAG = re.compile(r"</?[a-zA-Z!?][^>]*(?:>|\Z)")
 _CHARSET = re.compile(r"charset=\"?([\w.:-]+)", re.I)
 
 OUTPUT = ("record_id string, warc_type string, refers_to string, target_uri string, warc_date string, "

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from shopcast.llm.html_text import decode, extract_main_text, features, labelled_layouts, text_model
+from shopcast.llm.html_text import decode, extract_main_text, features, labelled_layouts, parse, text_model
 from shopcast.llm.reputation import URL_RULES, host_reputations, judge_urls
 from shopcast.llm.warc import build_derivatives, digest, read_record
 
@@ -34,6 +34,13 @@ def test_main_text_of_a_page(spark):
     assert [(r.text, r.n_chars) for r in rows[1:]] == [("", 0), ("", 0)]
 
 
+def test_broken_markup_takes_time_in_proportion():
+    for part in ("<a ", "<a \"", "<div>", "<!x ", "<p '\""):
+        assert len(parse(part * 100_000).tags) <= 100_001
+    page = parse("<p>one <b class='x' <i>two</i> three<p title=\"it's>")
+    assert "".join(text for *_, text in page.texts) == "one two three"
+
+
 def test_url_rules_and_odd_addresses(spark):
     urls = ["http://A.com/x?q", "https://example.com/en/1", "http://www.example.com/en/", "http://b.net/fr/#t", "http://notcom/",
             None, "no address", "http://b.net?x://y/", "http://example.com"]
