@@ -66,20 +66,3 @@ def monthly_panel(daily: DataFrame, base_year: int | None = None,
     return grouped.select(
         month_index(F.col("_y"), F.col("_m"), F.lit(base_year)).alias("date_block_num"),
         "shop_id", "item_id", F.col("item_cnt_month").cast("double"), "item_price", *tail)
-
-
-def monthly_rollup(daily: DataFrame, base_year: int) -> DataFrame:
-    """Units, price sum/count and row count per K for a fixed base year.
-
-    The partial sums are additive, so batches of daily rows can be rolled up
-    separately and merged later (see the streaming jobs).
-    """
-    rows = keyed_daily(daily)
-    return rows.groupBy(
-        month_index(F.year("date"), F.month("date"), F.lit(base_year)).alias("date_block_num"),
-        "shop_id", "item_id").agg(
-        F.sum("item_cnt_day").alias("units_sum"),
-        F.count("item_cnt_day").alias("units_n"),
-        F.sum("item_price").alias("price_sum"),
-        F.count("item_price").alias("price_n"),
-        F.count(F.lit(1)).alias("daily_rows"))

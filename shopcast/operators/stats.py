@@ -10,14 +10,8 @@ the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
 
 
 def global_row(df: DataFrame, *aggs: Column) -> Row:
     """Evaluate whole-table aggregates and return their single result row."""
     return df.agg(*aggs).first()
-
-
-def lit_or_null(value, data_type: str = "double") -> Column:
-    """A literal of ``data_type``, or a typed null when ``value`` is None."""
-    return F.lit(value).cast(data_type)

@@ -1,17 +1,20 @@
 """Key-based merge of daily-sales batches into a stored monthly table.
 
 The stored table keeps additive partial sums per (month, shop, item): units
-and their count, price sum and count, and rows merged.  Merging a batch
-rolls it up, full-outer-joins it to the current version on the key, adds
-the sums (updating stored keys and inserting new ones), and writes the
-result as the next version, partitioned by month.  A small commit file per
-batch id, written last, names the version it produced; a batch whose
-commit exists is skipped, so merging it again changes nothing, and a merge
-interrupted before its commit is simply redone.
+and their count, price sum and count, and rows merged.  Merging a batch rolls
+it up, adds the sums to the stored ones of the same months, and writes those
+months anew; months the batch does not touch stay where they are.  A commit
+row, written last, names the batch, its months and the folder that holds them.
+A batch that has a commit is skipped, so merging it again changes nothing, and
+a merge interrupted before its commit is simply redone.
+
+One job at a time may merge into a table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,8 @@ KEY = ["date_block_num", "shop_id", "item_id"]
 SUMS = ["units_sum", "units_n", "price_sum", "price_n", "daily_rows"]
 STORED = ("date_block_num bigint, shop_id bigint, item_id bigint, units_sum double, units_n bigint, "
           "price_sum double, price_n bigint, daily_rows bigint")
+COMMIT = "batch string, version bigint, folder string, months array<bigint>"
+# January of this year is month 1.
 STREAM_BASE_YEAR = 2013
 
 
@@ -34,7 +39,7 @@ def batch_rollup(batch: DataFrame, base_year: int = STREAM_BASE_YEAR) -> DataFra
                         nan_to_null(F.col("item_cnt_day")).alias("item_cnt_day")).where(
         F.col("d").isNotNull() & F.col("shop_id").isNotNull() & F.col("item_id").isNotNull())
     return rows.groupBy(
-        month_index(F.year("d"), F.month("d"), F.lit(base_year)).alias("date_block_num"),
+        month_index(F.year("d"), F.month("d"), F.lit(base_year)).cast("bigint").alias("date_block_num"),
         "shop_id", "item_id").agg(
         F.coalesce(F.sum("item_cnt_day"), F.lit(0.0)).alias("units_sum"),
         F.count("item_cnt_day").alias("units_n"),
@@ -44,66 +49,55 @@ def batch_rollup(batch: DataFrame, base_year: int = STREAM_BASE_YEAR) -> DataFra
 
 
 class MonthlyTable:
-    """A versioned monthly table at ``root`` (a folder this job owns)."""
+    """A monthly table at ``root`` (a folder this job owns)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # Commits are one-row JSON tables written through Spark, so the table
-    # works on any file system Spark writes to.
-    def _commits(self) -> dict[str, int]:
+    def _commits(self) -> DataFrame:
+        """One row per merged batch; written through Spark, so any file system it reaches will do."""
         try:
-            rows = self.spark.read.schema("batch string, version bigint") \
-                .json(f"{self.root}/_commits").collect()
+            return self.spark.read.schema(COMMIT).json(f"{self.root}/commits")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return {}
-        return {r["batch"]: r["version"] for r in rows}
-
-    def current_version(self) -> int | None:
-        versions = self._commits().values()
-        return max(versions) if versions else None
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}"
-
-    def stored(self) -> DataFrame | None:
-        v = self.current_version()
-        if v is None:
-            return None
-        return self.spark.read.schema(STORED).parquet(self._version_path(v)).select(*KEY, *SUMS)
-
-    def merge(self, batch: DataFrame, batch_id: str) -> bool:
+            return self.spark.createDataFrame([], COMMIT)
+
+    def _current(self) -> tuple[int, dict[int, str]]:
+        """The last version, and for each month the folder that holds it now."""
+        rows = self._commits().select("version", "folder", F.explode_outer("months").alias("month")) \
+            .groupBy("month").agg(F.max("version").alias("version"), F.max_by("folder", "version").alias("folder")) \
+            .collect()
+        return max((r.version for r in rows), default=0), {r.month: r.folder for r in rows if r.month is not None}
+
+    def _read(self, folders: dict[int, str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], STORED)
+        base = f"{self.root}/months"
+        return self.spark.read.schema(f"{STORED}, folder string").option("basePath", base) \
+            .parquet(*[f"{base}/folder={folder}/date_block_num={month}" for month, folder in folders.items()]) \
+            .select(*KEY, *SUMS)
+
+    def merge(self, batch: DataFrame, batch_id: str | int) -> bool:
         """Merge one batch of daily rows; False when it was merged before."""
-        if str(batch_id) in self._commits():
+        if not self._commits().where(F.col("batch") == str(batch_id)).isEmpty():
             return False
-        incoming = batch_rollup(batch)
-        current = self.stored()
-        if current is None:
-            merged = incoming
-        else:
-            a, b = current.alias("a"), incoming.alias("b")
-            merged = a.join(b, KEY, "full_outer").select(
-                *KEY, *[(F.coalesce(F.col(f"a.{c}"), F.lit(0))
-                         + F.coalesce(F.col(f"b.{c}"), F.lit(0))).alias(c) for c in SUMS])
-        version = (self.current_version() or 0) + 1
-        merged.write.mode("overwrite").partitionBy("date_block_num").parquet(
-            self._version_path(version))
-        self.spark.createDataFrame([(str(batch_id), version)], "batch string, version bigint") \
-            .coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/b={batch_id}")
+        incoming = batch_rollup(batch).persist()
+        months = [r.date_block_num for r in incoming.select("date_block_num").distinct().collect()]
+        version, folders = self._current()
+        folder = f"m{uuid.uuid4().hex}"
+        if months:
+            self._read({m: folders[m] for m in months if m in folders}).unionByName(incoming) \
+                .groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in SUMS]) \
+                .write.partitionBy("date_block_num").parquet(f"{self.root}/months/folder={folder}")
+        incoming.unpersist()
+        self.spark.createDataFrame([(str(batch_id), version + 1, folder, months)], COMMIT) \
+            .coalesce(1).write.mode("append").json(f"{self.root}/commits")
         return True
 
     def table(self) -> DataFrame:
         """The merged table: units, mean price and rows merged per key."""
-        s = self.stored()
-        if s is None:
-            return self.spark.createDataFrame(
-                [], "date_block_num bigint, shop_id bigint, item_id bigint, "
-                    "item_cnt_month double, item_price double, daily_rows bigint")
-        return s.select(
-            F.col("date_block_num").cast("bigint"), "shop_id", "item_id",
-            F.col("units_sum").cast("double").alias("item_cnt_month"),
-            F.when(F.col("price_n") > 0, F.col("price_sum") / F.col("price_n")).alias("item_price"),
-            F.col("daily_rows").cast("bigint"))
+        return self._read(self._current()[1]).select(
+            *KEY, F.col("units_sum").alias("item_cnt_month"),
+            F.when(F.col("price_n") > 0, F.col("price_sum") / F.col("price_n")).alias("item_price"), "daily_rows")

@@ -2,32 +2,25 @@
 
 * :func:`start_clean_stream` cleans each micro-batch and appends valid rows
   to a cleaned table and invalid ones, with a reason, to a quarantine table.
-* :func:`start_monthly_stream` keeps units per (month, shop, item) in the
-  streaming state store and publishes each batch's changed keys.
-
-Both write through ``foreachBatch`` into one folder per batch id, written
-with overwrite: a batch replayed after a failure replaces its own output,
-so together with the checkpointed offsets every input row lands exactly
-once.  Late rows (old dates arriving last) count fully: no watermark drops
-them, so the roll-up state holds one entry per key, which is the panel size
-rather than the daily volume.
+* :func:`start_monthly_stream` merges each micro-batch into a monthly table,
+  which is current after every batch.
+
+Both write through ``foreachBatch``.  A batch replayed after a failure
+replaces its own output, or is skipped if it was merged, so together with the
+checkpointed offsets every input row lands exactly once.  Late rows (old dates
+arriving last) count fully: the totals are in the monthly table and not in
+streaming state, so no watermark has to drop them and no state grows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shopcast.functions.dates import month_index, parse_day_first
 from shopcast.operators.cleaning import split_by_date_validity
 from shopcast.sources.readers import normalise
 from shopcast.sources.schemas import SALES_TRAIN
-
-KEY = ["date_block_num", "shop_id", "item_id"]
-
-# January of this year is month 1 of the streamed roll-up.
-STREAM_BASE_YEAR = 2013
+from shopcast.streaming.merge import MonthlyTable
 
 
 def read_sales_stream(spark: SparkSession, source_dir: str,
@@ -66,37 +59,23 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return df.drop("batch_id")
 
 
-def monthly_units(sales: DataFrame, base_year: int = STREAM_BASE_YEAR) -> DataFrame:
-    """Streaming roll-up: net units and row count per (month, shop, item) of
-    rows with a valid sale day and a known shop and item."""
-    day = parse_day_first(F.col("date"))
-    valid = sales.select(day.alias("d"), "shop_id", "item_id", "item_cnt_day").where(
-        F.col("d").isNotNull() & F.col("shop_id").isNotNull() & F.col("item_id").isNotNull())
-    return valid.groupBy(
-        month_index(F.year("d"), F.month("d"), F.lit(base_year)).alias("date_block_num"),
-        "shop_id", "item_id").agg(F.sum("item_cnt_day").alias("units"),
-                                  F.count(F.lit(1)).alias("daily_rows"))
-
-
-def start_monthly_stream(spark: SparkSession, source_dir: str, updates_path: str,
+def start_monthly_stream(spark: SparkSession, source_dir: str, table_path: str,
                          checkpoint: str, files_per_batch: int = 1,
                          available_now: bool = True) -> StreamingQuery:
-    """Maintain monthly units in the state store; after each batch the keys
-    it changed are written, with their new totals, under ``updates_path``."""
-    rolled = monthly_units(read_sales_stream(spark, source_dir, files_per_batch))
-    writer = (rolled.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: _write_batch(df, updates_path, bid))
-              .option("checkpointLocation", checkpoint))
+    """Keep the monthly table at ``table_path`` current while daily sales arrive.
+
+    A table belongs to one checkpoint, whose batch numbers tell what was merged.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        MonthlyTable(batch.sparkSession, table_path).merge(batch, batch_id)
+
+    writer = (read_sales_stream(spark, source_dir, files_per_batch).writeStream
+              .foreachBatch(process).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def current_monthly_units(spark: SparkSession, updates_path: str) -> DataFrame:
-    """The current monthly table: for each key, its totals from the latest
-    batch that changed it."""
-    updates = spark.read.parquet(updates_path)
-    latest = Window.partitionBy(*KEY).orderBy(F.desc("batch_id"))
-    return (updates.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
-            .select(*KEY, F.coalesce(F.col("units"), F.lit(0.0)).alias("item_cnt_month"),
-                    F.col("daily_rows").cast("bigint")))
+def current_monthly_units(spark: SparkSession, table_path: str) -> DataFrame:
+    """Units and daily rows per (month, shop, item) as of the last finished batch."""
+    return MonthlyTable(spark, table_path).table().drop("item_price")

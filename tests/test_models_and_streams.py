@@ -69,7 +69,7 @@ def test_streams_count_every_row_once_across_restarts(spark):
                            f"{root}/ck_clean").awaitTermination()
 
     def run_monthly():
-        start_monthly_stream(spark, f"{landing}/*", f"{root}/updates",
+        start_monthly_stream(spark, f"{landing}/*", f"{root}/monthly",
                              f"{root}/ck_monthly").awaitTermination()
 
     run_clean()
@@ -81,7 +81,7 @@ def test_streams_count_every_row_once_across_restarts(spark):
     assert read_batches(spark, f"{root}/clean").count() == 5
     assert read_batches(spark, f"{root}/quarantine").count() == 1
     got = {(r[0], r[1], r[2]): (r[3], r[4])
-           for r in current_monthly_units(spark, f"{root}/updates").collect()}
+           for r in current_monthly_units(spark, f"{root}/monthly").collect()}
     assert got == {(1, 1, 1): (4.0, 3), (2, 1, 2): (0.0, 1)}
 
 
@@ -94,3 +94,16 @@ def test_merging_a_batch_again_changes_nothing(spark):
     assert not table.merge(b0, "0")
     rows = {r[0]: (r[3], r[4], r[5]) for r in table.table().collect()}
     assert rows == {1: (7.0, 15.0, 3), 2: (1.0, 30.0, 1)}
+
+
+def test_merging_rewrites_only_the_months_of_the_batch(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "monthly")
+    table = MonthlyTable(spark, root)
+    assert table.merge(_sales(spark, [("bad", 0, 1, 1, 10.0, 1.0)]), "invalid") and table.table().count() == 0
+    table.merge(_sales(spark, [("01.01.2013", 0, 1, 1, 10.0, 1.0), ("01.02.2013", 1, 1, 1, 20.0, 2.0)]), "two months")
+    before = set(os.listdir(f"{root}/months"))
+    table.merge(_sales(spark, [("05.02.2013", 1, 1, 1, None, None), ("05.02.2013", 1, 2, 1, 5.0, 1.0)]), "february")
+    (added,) = set(os.listdir(f"{root}/months")) - before
+    assert [n for n in os.listdir(f"{root}/months/{added}") if "=" in n] == ["date_block_num=2"]
+    assert sorted(map(tuple, table.table().collect())) == [
+        (1, 1, 1, 1.0, 10.0, 1), (2, 1, 1, 2.0, 20.0, 2), (2, 2, 1, 1.0, 5.0, 1)]
