@@ -63,7 +63,9 @@ class TokenCounter:
                                           special_tokens=_ADDED_TOKENS)
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        if any(token in text for token in _ADDED_TOKENS):
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def ids(self, text: str | None) -> np.ndarray:
         """The ids, the separator at the end; a null text counts as empty."""
