@@ -138,6 +138,19 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert repeated_passages(table(spark, [])).count() == 0
 
 
+def test_copies_inside_a_family_of_variants(spark):
+    rng = random.Random(8)
+    template, variants = words(rng, 60).split(), []
+    for _ in range(40):
+        variant = template.copy()
+        for place in rng.sample(range(60), 3):
+            variant[place] = words(rng, 1) + "x"
+        variants.append(" ".join(variant))
+    texts = [f"{words(rng, 40)} {v} {words(rng, 40)}" for v in variants + variants[20:]]
+    found = repeated_passages(table(spark, list(enumerate(texts)))).collect()
+    assert {r.doc_id for r in found} >= set(range(40, 60))
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
