@@ -19,7 +19,7 @@ from shopcast.llm.hashing import hash_words, locate_words, shingle_hashes
 from shopcast.llm.language import identify_languages, train_language_model
 from shopcast.llm.licenses import scan, scan_licenses
 from shopcast.llm.packing import VOCABULARY, TokenCounter, pack_documents, plan_packing, read_ranks
-from shopcast.llm.passages import remove_repeated_passages, repeated_passages
+from shopcast.llm.passages import matching_parts, remove_repeated_passages, repeated_passages
 from shopcast.llm.quality import judge_quality, text_statistics
 from shopcast.llm.simhash import fingerprint_links, keep_one_per_group, near_duplicate_groups, simhash
 
@@ -151,6 +151,13 @@ def test_copies_inside_a_family_of_variants(spark):
     assert {r.doc_id for r in found} >= set(range(40, 60))
 
 
+def test_passage_that_the_source_also_quotes():
+    own, between = np.arange(56, dtype=np.uint64), np.arange(100, 200, dtype=np.uint64)
+    for quoted in (own[:26], own[30:]):
+        for other, at in ((np.concatenate([quoted, between, own]), 126), (np.concatenate([own, between, quoted]), 0)):
+            assert matching_parts(own, other, 46, 0.8) == [(0, 55, at, at + 55, 1.0)]
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
