@@ -1,10 +1,12 @@
 """License detection with ordered signature rules.
 
-Texts are reduced to lower-case words.  Every license has a few names; every
-name gives several rules, one for each way to refer to a license ("licensed
-under the ...", "SPDX license identifier ...", the bare name), with falling
-priority.  That makes several hundred expressions, so a rule is only tried
-on texts that hold its rarest word, its keyword.
+Texts are reduced to lower-case words.  Every license has full names, and most
+have short names and SPDX identifiers; every name gives several rules, one for
+each way to refer to a license ("licensed under the ...", "SPDX license
+identifier ...", the bare name), with falling priority.  Sentences of the
+license texts are rules of their own, for texts that do not name themselves.
+That makes many hundred expressions, so a rule is only tried on texts that
+hold its rarest word, its keyword.
 
 Detections compete: one that lies inside another of the same or a higher
 priority is dropped, so "gnu general public license version 2" inside
@@ -77,6 +79,58 @@ LICENSES = {
     "public-domain": ("domain", ["public domain"]),
     "all-rights-reserved": ("reserved", ["all rights reserved"]),
 }
+_ONLY = "(?: only| or later)?"
+# Short names and SPDX identifiers: label, keyword and name.
+SHORT_NAMES = [
+    ("gpl-1", "gpl", f"(?:gnu )?gpl (?:version |v ?)?1(?: 0)?{_ONLY}"),
+    ("gpl-2", "gpl", f"(?:gnu )?gpl (?:version |v ?)?2(?: 0)?{_ONLY}"), ("gpl-2", "gplv2", f"(?:gnu )?gplv2(?: 0)?{_ONLY}"),
+    ("gpl-2", "gpl2", "gpl2"),
+    ("gpl-3", "gpl", f"(?:gnu )?gpl (?:version |v ?)?3(?: 0)?{_ONLY}"), ("gpl-3", "gplv3", f"(?:gnu )?gplv3(?: 0)?{_ONLY}"),
+    ("gpl-3", "gpl3", "gpl3"), ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("lgpl-2", "lgpl", f"(?:gnu )?lgpl (?:version |v ?)?2(?: 0)?{_ONLY}"),
+    ("lgpl-2.1", "lgpl", f"(?:gnu )?lgpl (?:version |v ?)?2 1{_ONLY}"),
+    ("lgpl-2.1", "lgplv2", f"(?:gnu )?lgplv2 1{_ONLY}"), ("lgpl-2", "lgplv2", f"(?:gnu )?lgplv2{_ONLY}"),
+    ("lgpl-3", "lgpl", f"(?:gnu )?lgpl (?:version |v ?)?3(?: 0)?{_ONLY}"),
+    ("lgpl-3", "lgplv3", f"(?:gnu )?lgplv3(?: 0)?{_ONLY}"), ("lgpl", "lgpl", "(?:gnu )?lgpl"),
+    ("agpl-3", "agpl", f"(?:gnu )?agpl(?: (?:version |v ?)?3(?: 0)?{_ONLY})?"),
+    ("agpl-3", "agplv3", f"(?:gnu )?agplv3(?: 0)?{_ONLY}"),
+    ("gfdl", "gfdl", f"(?:gnu )?gfdl(?: 1 [123]{_ONLY})?"), ("apache-2", "apachev2", "apachev2"),
+    ("mpl-1.1", "mpl", "mpl (?:version |v ?)?1 1"), ("mpl-2", "mpl", "mpl (?:version |v ?)?2(?: 0)?"),
+    ("mpl-2", "mplv2", "mplv2(?: 0)?"), ("mpl-2", "mozilla", "mozilla public license v 2 0"),
+    ("epl-1", "epl", "epl (?:version |v ?)?1(?: 0)?"), ("epl-2", "epl", "epl (?:version |v ?)?2(?: 0)?"),
+    ("epl-1", "eclipse", "eclipse public license v 1 0"), ("epl-2", "eclipse", "eclipse public license v 2 0"),
+    ("isc", "isc", "isc"), ("zlib", "zlib", "zlib"), ("postgresql", "postgresql", "postgresql"),
+    ("openssl", "openssl", "openssl"), ("bsd", "bsd", "bsd"), ("bsd-0", "0bsd", "0bsd"), ("boost-1", "bsl", "bsl 1 0"),
+    ("cddl", "cddl", "cddl(?: 1 [01])?"), ("artistic-1", "artistic", "artistic 1 0"),
+    ("artistic-2", "artistic", "artistic 2 0"), ("python-2", "psf", "psf 2 0"), ("python-2", "python", "python 2 0"),
+    ("php-3", "php", "php 3 01?"), ("ofl-1.1", "ofl", "ofl 1 1"), ("eupl-1.2", "eupl", "eupl 1 2"),
+    ("odbl", "odbl", "odbl(?: 1 0)?"), ("ms-pl", "ms", "ms pl"), ("ms-rl", "ms", "ms rl"), ("afl-3", "afl", "afl 3 0"),
+    ("osl-3", "osl", "osl 3 0"), ("sspl-1", "sspl", "sspl(?: 1 0)?"), ("busl-1.1", "busl", "busl 1 1"),
+    ("cpl-1", "cpl", "cpl 1 0"), ("ncsa", "ncsa", "ncsa"),
+]
+# Sentences that only the text of a license or its notice holds: label, keyword and words.
+SENTENCES = [
+    ("mit", "hereby", "permission is hereby granted free of charge"
+                      "(?! to any person or organization)(?! to any person obtaining a copy of the font)"),
+    ("boost-1", "hereby", "permission is hereby granted free of charge to any person or organization"),
+    ("ofl-1.1", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of the font"),
+    ("isc", "hereby", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without"
+                      " fee is hereby granted provided that"),
+    ("bsd-0", "hereby", "permission to use copy modify and (?:or )?distribute this software for any purpose with or"
+                        " without fee is hereby granted(?! provided)"),
+    ("postgresql", "hereby", "permission to use copy modify and distribute this software and its documentation for any"
+                             " purpose without fee and without a written agreement is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms"),
+    ("bsd-3", "endorse", "neither the name (?:of )?(?:[^ ]+ ){1,15}?contributors may be used to endorse or promote"),
+    ("bsd-4", "advertising", "all advertising materials mentioning features or use of this software"),
+    ("apache-2", "compliance", "you may not use this file except in compliance with the license"),
+    ("gpl-2", "gnu", "gnu general public license as published by the free software foundation either version 2"),
+    ("gpl-3", "gnu", "gnu general public license as published by the free software foundation either version 3"),
+    ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "fuck", "do what the fuck you want to(?: public license)?"),
+]
+SENTENCE_CERTAINTY = 0.95
 # Ways to refer to a license, the most certain first, with the certainty of a detection.
 REFERENCES = [
     ("spdx license identifier {}", 1.0),
@@ -87,7 +141,7 @@ REFERENCES = [
     ("{}", 0.6),
 ]
 # Names too short or too common to count without one of the references above.
-NEEDS_REFERENCE = {"mit"}
+NEEDS_REFERENCE = {"mit", "isc", "zlib", "postgresql", "openssl", "bsd", "ncsa", "python 2 0", "ms pl", "ms rl"}
 # Lower-cases A-Z and turns every other ASCII character that is no digit or letter into a space.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 48 <= c <= 57 or 97 <= c <= 122 else 32
                     for c in range(256))
@@ -105,12 +159,18 @@ class Signature:
 def signatures() -> dict[bytes, list[Signature]]:
     """All rules in order of priority, by keyword with a space on both sides."""
     out = defaultdict(list)
+
+    def add(label: str, keyword: str, priority: int, certainty: float, words: str) -> None:
+        pattern = re.compile(rf"(?<![^ ]){words}(?![^ ])".encode())
+        out[f" {keyword} ".encode()].append(Signature(label, priority, certainty, pattern))
+
+    names = [(label, keyword, name) for label, (keyword, full) in LICENSES.items() for name in full] + SHORT_NAMES
+    for label, keyword, words in SENTENCES:
+        add(label, keyword, 0, SENTENCE_CERTAINTY, words)
     for priority, (reference, certainty) in enumerate(REFERENCES):
-        for label, (keyword, names) in LICENSES.items():
-            for name in names:
-                if reference != "{}" or name not in NEEDS_REFERENCE:
-                    pattern = re.compile(rf"(?<![^ ]){reference.format(f'(?:{name})')}(?![^ ])".encode())
-                    out[f" {keyword} ".encode()].append(Signature(label, priority, certainty, pattern))
+        for label, keyword, name in names:
+            if reference != "{}" or name not in NEEDS_REFERENCE:
+                add(label, keyword, priority, certainty, reference.format(f"(?:{name})"))
     return out
 
 

@@ -120,6 +120,18 @@ def test_license_phrases_and_rules(spark):
     assert tuple(rows[0])[1:] == (0, 0, None, None, "", "", 0.0) and rows[1].n_words == 100_000
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("GPLv3", "gpl-3"), ("licensed under the GPL", "gpl"), ("GNU GPL version 3", "gpl-3"), ("the LGPL", "lgpl"),
+    ("MPL 2.0", "mpl-2"), ("SPDX-License-Identifier: GPL-2.0-only", "gpl-2"), ("LGPL-2.1-or-later", "lgpl-2.1"),
+    ("EPL-2.0", "epl-2"), ("SPDX-License-Identifier: ISC", "isc"), ("License: Zlib", "zlib"), ("uses zlib and bsd tools", ""),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
+    ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy", "boost-1"),
+    ("Redistribution and use in source and binary forms, with or without modification", "bsd"),
+])
+def test_short_license_names_and_texts(text, labels):
+    assert scan(text)[5] == labels
+
+
 def test_repeated_passages_are_cut_from_later_documents(spark):
     rng = random.Random(5)
     shared, near = words(rng, 60), words(rng, 120).split()
