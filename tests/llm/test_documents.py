@@ -170,6 +170,18 @@ def test_passage_that_the_source_also_quotes():
             assert matching_parts(own, other, 46, 0.8) == [(0, 55, at, at + 55, 1.0)]
 
 
+def test_short_passage_with_a_change_close_to_an_end(spark):
+    rng = random.Random(9)
+    passage = words(rng, 52).split()
+    for place in (2, 49):
+        changed = passage.copy()
+        changed[place] = "other"
+        texts = [(1, f"{words(rng, 80)} {' '.join(passage)} {words(rng, 80)}"),
+                 (2, f"{words(rng, 80)} {' '.join(changed)} {words(rng, 80)}")]
+        found = repeated_passages(table(spark, texts), bands=16).collect()
+        assert [(r.doc_id, r.source_id) for r in found] == [(2, 1)] and found[0].n_words >= 50
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
