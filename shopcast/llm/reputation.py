@@ -23,6 +23,31 @@ MIN_PAGE_WORDS = 50
 MAX_SYMBOL_SHARE = 0.1
 # Parts of host names that mark a page as unwanted when hosts are judged.
 UNWANTED_NAMES = ["adult", "ads", "bets", "casino", "pills", "porn", "spam", "viagra"]
+# Second labels under which a country's domains are registered, as in example.co.uk.
+SHARED_LABELS = {
+    "ae": "ac co gov mil net org sch", "ar": "com edu gob gov int mil net org tur", "at": "ac co gv or",
+    "au": "asn com edu gov id net org", "bd": "ac com edu gov mil net org", "bo": "com edu gob net org",
+    "br": "adv art blog com eco edu eng gov ind inf jus leg mil net org tv", "cn": "ac com edu gov mil net org",
+    "co": "com edu gov mil net nom org", "cr": "ac co ed fi go or sa", "cy": "ac com gov net org",
+    "do": "com edu gob gov net org", "ec": "com edu fin gob gov info med net org", "eg": "com edu gov net org sci",
+    "es": "com edu gob nom org", "fr": "asso com gouv nom prd tm", "gh": "com edu gov org",
+    "gr": "com edu gov net org", "gt": "com edu gob ind net org", "hk": "com edu gov idv net org",
+    "hu": "co info org", "id": "ac biz co desa go mil my net or sch web", "il": "ac co gov idf k12 muni net org",
+    "in": "ac co edu firm gen gov ind mil net nic org res", "jp": "ac ad co ed go gr lg ne or",
+    "ke": "ac co go info me mobi ne or sc", "kr": "ac co es go hs kg mil ms ne or pe re sc",
+    "lk": "ac com edu gov net org", "ma": "ac co gov net org", "mx": "com edu gob net org",
+    "my": "com edu gov mil name net org", "ng": "com edu gov mil net org sch", "np": "com edu gov net org",
+    "nz": "ac co cri geek gen govt health iwi kiwi maori mil net org parliament school",
+    "pe": "com edu gob mil net nom org", "ph": "com edu gov mil net ngo org", "pk": "com edu gov net org",
+    "pl": "com edu gov info net org waw", "pt": "com edu gov org", "py": "com edu gov net org", "ro": "com org",
+    "sa": "com edu gov med net org sch", "sg": "com edu gov net org per", "sv": "com edu gob org",
+    "th": "ac co go in mi net or", "tr": "av bel biz com edu gen gov info k12 mil name net org pol tv web",
+    "tw": "club com edu gov idv mil net org", "tz": "ac co go ne or sc", "ua": "com edu gov in kiev net org",
+    "ug": "ac co com go ne or org sc", "uk": "ac co gov ltd me net nhs org plc police sch",
+    "uy": "com edu gub mil net org", "ve": "co com edu gob net org web", "vn": "ac com edu gov info net org",
+    "za": "ac co edu gov law mil net nom org school web", "zm": "ac co com edu gov net org", "zw": "ac co gov org",
+}
+SHARED_SUFFIXES = [f"{label}.{country}" for country, labels in SHARED_LABELS.items() for label in labels.split()]
 
 
 @dataclass(frozen=True)
@@ -55,8 +80,10 @@ def url_path(url: str) -> Column:
 
 
 def registered_domain(host: str) -> Column:
-    """The last two labels of a host name, or the host itself if it has fewer."""
-    return F.substring_index(host, ".", -2)
+    """The last two labels of a host name, three below a shared suffix such as co.uk; the host if it has fewer."""
+    last = F.substring_index(host, ".", -2)
+    shared = F.regexp_replace(last, r":\d*$", "").isin(SHARED_SUFFIXES)
+    return F.when(shared, F.substring_index(host, ".", -3)).otherwise(last)
 
 
 def matching_rule(rules: list[UrlRule], host: str = "host", path: str = "path") -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from shopcast.llm.html_text import decode, extract_main_text, features, labelled_layouts, parse, text_model
-from shopcast.llm.reputation import URL_RULES, host_reputations, judge_urls
+from shopcast.llm.reputation import URL_RULES, host_reputations, judge_urls, registered_domain
 from shopcast.llm.warc import build_derivatives, digest, read_record
 
 PAGE = """<html><head><title>No</title><script>if (a < b) {}</script></head><body><nav><a href="/">Menu</a></nav>
@@ -63,6 +63,13 @@ def test_small_hosts_lean_on_their_domain(spark):
     assert found["idle.good.org"].n_pages == 0 and found["idle.good.org"].good_rate > 0.5
 
 
+def test_domains_below_shared_suffixes(spark):
+    hosts = {"a.shop.co.uk": "shop.co.uk", "shop.com.au:80": "shop.com.au:80", "x.y.com.br": "y.com.br",
+             "a.b.example.com": "example.com", "co.uk": "co.uk", "localhost": "localhost"}
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string")
+    assert {r.host: r.domain for r in rows.withColumn("domain", registered_domain("host")).collect()} == hosts
+
+
 def test_derived_records_round_trip(spark):
     body = PAGE.encode()
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nX-Note: a: b\r\n\r\n" + body
