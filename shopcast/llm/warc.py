@@ -14,6 +14,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|foo
                     r"|p|pre|section|table|td|th|tr|ul)\b[^>]*(?:>|\Z)", re.I)
 _TAG = re.compile(r"</?[a-zA-Z!?][^>]*(?:>|\Z)")
 _CHARSET = re.compile(r"charset=\"?([\w.:-]+)", re.I)
+_CHUNK_SIZE = re.compile(rb"[ \t]*([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 OUTPUT = ("record_id string, warc_type string, refers_to string, target_uri string, warc_date string, "
           "content_type string, payload_digest string, record binary")
@@ -43,6 +45,50 @@ def split_http(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(name.strip(), value.strip()) for name, _, value in (line.partition(":") for line in lines)], body
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked body; one that is not chunked stays as it is."""
+    chunks, at = [], 0
+    while size := _CHUNK_SIZE.match(body, at):
+        begin, length = size.end(), int(size[1], 16)
+        if not length:
+            return b"".join(chunks)
+        chunks.append(body[begin:begin + length])
+        at = begin + length + 2
+    return b"".join(chunks) or body
+
+
+def _inflated(data: bytes, window: int) -> bytes:
+    """Decompressed data, as far as it is intact; data that is not compressed stays as it is."""
+    out, coder = [], zlib.decompressobj(window)
+    try:
+        for at in range(0, len(data), 4096):
+            piece = data[at:at + 4096]
+            while piece:
+                out.append(coder.decompress(piece))
+                piece = coder.unused_data
+                if coder.eof:
+                    coder = zlib.decompressobj(window)
+    except zlib.error:
+        pass
+    return b"".join(out) if any(out) else data
+
+
+def decoded_body(body: bytes, headers: list[tuple[str, str]]) -> bytes:
+    """The body without the chunks, gzip and deflate codings its headers name; other codings stay."""
+    for header in ("transfer-encoding", "content-encoding"):
+        codings = ",".join(value for name, value in headers if name.lower() == header).lower().split(",")
+        for coding in reversed([c.strip() for c in codings]):
+            if coding == "chunked":
+                body = _joined_chunks(body)
+            elif coding in ("gzip", "x-gzip"):
+                body = _inflated(body, 31)
+            elif coding == "deflate":
+                # some servers leave out the zlib header
+                wrapped = len(body) > 1 and body[0] & 15 == 8 and int.from_bytes(body[:2]) % 31 == 0
+                body = _inflated(body, 15 if wrapped else -15)
+    return body
+
+
 def plain_text(body: bytes, content_type: str) -> str:
     """The visible text of a page, one line per block, character references decoded."""
     charset = _CHARSET.search(content_type)
@@ -78,7 +124,8 @@ def derive(record_id: str, uri: str | None, date: str | None, block: bytes | Non
     kept = [("http-status", status), *((f"http-header-{name.lower()}", value) for name, value in headers),
             ("source-payload-digest", payload)]
     blocks = {"metadata": ("application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in kept)),
-              "conversion": ("text/plain; charset=utf-8", plain_text(body, source.get("content-type", "text/html")))}
+              "conversion": ("text/plain; charset=utf-8", plain_text(decoded_body(body, headers),
+                                                                      source.get("content-type", "text/html")))}
     for kind in DERIVATIVES:
         content_type, text = blocks[kind]
         own_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_id} {kind}')}>"
@@ -96,7 +143,8 @@ def build_derivatives(responses: DataFrame) -> DataFrame:
     ``responses`` has ``record_id``, ``target_uri``, ``warc_date`` (text) and
     ``block`` (the HTTP response as bytes); other columns are ignored.  The
     result has the new record's fields and ``record``, the complete WARC
-    record to append to an archive.  ``payload_digest`` is the source's.  A
+    record to append to an archive.  Chunked, gzip and deflate bodies are decoded
+    for the text; ``payload_digest`` is that of the source's bytes as stored.  A
     null or empty block gives records with an empty status and text, null
     fields are left out of the record, and a null id is written as an empty
     reference.

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
+import zlib
+
 import numpy as np
 
 from shopcast.llm.html_text import decode, extract_main_text, features, labelled_layouts, parse, text_model
 from shopcast.llm.reputation import URL_RULES, host_reputations, judge_urls, registered_domain
-from shopcast.llm.warc import build_derivatives, digest, read_record
+from shopcast.llm.warc import build_derivatives, derive, digest, read_record
 
 PAGE = """<html><head><title>No</title><script>if (a < b) {}</script></head><body><nav><a href="/">Menu</a></nav>
 <div class="cookie notice">We use cookies.</div><article><h1>A &amp; B</h1><p><b>First  line
@@ -70,6 +73,29 @@ def test_domains_below_shared_suffixes(spark):
     assert {r.host: r.domain for r in rows.withColumn("domain", registered_domain("host")).collect()} == hosts
 
 
+def test_encoded_bodies_are_decoded_for_the_text():
+    page = PAGE.encode()
+    raw = zlib.compressobj(wbits=-15)
+
+    def chunked(data):
+        parts = [data[i:i + 100] for i in range(0, len(data), 100)]
+        return b"".join(b"%x\r\n%s\r\n" % (len(p), p) for p in parts) + b"0\r\n\r\n"
+
+    def text(headers, body):
+        block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n" + headers + b"\r\n" + body
+        row = derive("<urn:1>", None, None, block)[1]
+        assert row[6] == digest(body)
+        return read_record(row[7])[1]
+
+    plain = text(b"", page)
+    assert text(b"Transfer-Encoding: chunked\r\n", chunked(page)) == plain
+    assert text(b"Content-Encoding: gzip\r\n", gzip.compress(page)) == plain
+    assert text(b"Content-Encoding: deflate\r\n", zlib.compress(page)) == plain
+    assert text(b"Content-Encoding: deflate\r\n", raw.compress(page) + raw.flush()) == plain
+    assert text(b"Content-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n", chunked(gzip.compress(page))) == plain
+    assert text(b"Content-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n", page) == plain
+
+
 def test_derived_records_round_trip(spark):
     body = PAGE.encode()
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nX-Note: a: b\r\n\r\n" + body
