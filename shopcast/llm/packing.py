@@ -20,10 +20,8 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -39,48 +37,22 @@ SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
 GROUP_ROWS = 20_000
-_CACHED_WORDS = 150_000
 # The vocabulary's one added token, which is recognised wherever a text spells it out.
 _ADDED_TOKENS = {"<|endoftext|>": 50256}
 # The pre-tokenisation pattern that belongs to the byte-level vocabulary.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPACE_RUN = re.compile(r" \s|\s ")
 
 
-@dataclass
 class TokenCounter:
-    """Token ids of whole texts for one vocabulary of merge ranks.
+    """Token ids of whole texts for one vocabulary of merge ranks."""
 
-    No token spans a space between two other characters, so texts without
-    runs of white space are encoded word by word, and each word once.
-    """
-
-    ranks: dict[bytes, int]
-    known: dict[str, bytes] = field(default_factory=dict)
-
-    def __post_init__(self):
-        self.encoding = tiktoken.Encoding("corpus", pat_str=_PATTERN, mergeable_ranks=self.ranks,
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encoding = tiktoken.Encoding("corpus", pat_str=_PATTERN, mergeable_ranks=ranks,
                                           special_tokens=_ADDED_TOKENS)
 
-    def _encode(self, text: str) -> bytes:
-        if any(token in text for token in _ADDED_TOKENS):
-            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
-
     def ids(self, text: str | None) -> np.ndarray:
         """The ids, the separator at the end; a null text counts as empty."""
-        text = text or ""
-        if not text or _SPACE_RUN.search(text):
-            return np.frombuffer(self._encode(text) + SEPARATOR.to_bytes(4, "little"), "<u4")
-        first, *rest = text.split(" ")
-        words, known = [first, *[" " + w for w in rest]], self.known
-        missing = [w for w in set(words) if w not in known]
-        if len(known) + len(missing) > _CACHED_WORDS:
-            known.clear()
-            missing = set(words)
-        for word in missing:
-            known[word] = self._encode(word)
-        return np.frombuffer(b"".join([known[w] for w in words]) + SEPARATOR.to_bytes(4, "little"), "<u4")
+        return np.append(self.encoding.encode_to_numpy(text or "", allowed_special="all"), np.uint32(SEPARATOR))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
