@@ -33,7 +33,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MAX_COPIES = 2
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 SEED = 42
 _NEAR = 1e-9
 
