@@ -94,6 +94,21 @@ class ItemIndex:
                         yield begin + row, item_id, len(shingles), share
 
 
+class ItemIndexes:
+    """The items of one block by shingle length: shorter than a shingle, an item is a shingle of its own."""
+
+    def __init__(self, items: list[tuple[object, str]], size: int, threshold: float):
+        by_length = defaultdict(list)
+        for item_id, text in items:
+            by_length[min(size, len(text.encode("utf-8", "replace").split()))].append((item_id, text))
+        self.parts = [ItemIndex(found, length, threshold) for length, found in sorted(by_length.items()) if length]
+
+    def matches(self, texts: list[str | None]) -> Iterator[tuple[int, object, int, float]]:
+        """As ``ItemIndex.matches``, for items of any length."""
+        for part in self.parts:
+            yield from part.matches(texts)
+
+
 @dataclass(frozen=True)
 class ItemBlock:
     """A broadcast block of items; each Python worker builds its index once."""
@@ -101,14 +116,14 @@ class ItemBlock:
     name: str
     items: Broadcast
 
-    def index(self, size: int, threshold: float) -> ItemIndex:
+    def index(self, size: int, threshold: float) -> ItemIndexes:
         if self.name not in _INDEXES:
             _INDEXES.clear()
-            _INDEXES[self.name] = ItemIndex(self.items.value, size, threshold)
+            _INDEXES[self.name] = ItemIndexes(self.items.value, size, threshold)
         return _INDEXES[self.name]
 
 
-_INDEXES: dict[str, ItemIndex] = {}
+_INDEXES: dict[str, ItemIndexes] = {}
 
 
 def _item_blocks(items: DataFrame, item_id: str, item_text: str, block_chars: int) -> Iterator[ItemBlock]:
@@ -131,8 +146,8 @@ def find_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
 
     Columns: the document's id, ``item_id``, ``n_shingles`` (the item's) and
     ``containment`` (share of them found in the document).  Items listed
-    twice count once.  Null texts and items of fewer than ``shingle_words``
-    words match nothing; a document with a null id is reported under null.
+    twice count once.  An item of fewer than ``shingle_words`` words counts as one
+    shingle, so all its words must follow each other.  Null and blank texts match nothing; a document with a null id is reported under null.
     Other columns of either table are ignored.
     """
     schema = T.StructType([T.StructField(doc_id, docs.schema[doc_id].dataType),

@@ -232,17 +232,18 @@ def train_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "
     return LanguageModel(languages, idf, weights.astype(np.float64), np.array(fitted[0].bias), fitted[0].temperature)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1), from the text alone.
+def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang_pred",
+                       score: str = "score") -> DataFrame:
+    """Add the columns ``language`` and ``score`` (0 to 1), from the text alone.
 
     A null text, or one without a letter, gets ``und`` and score 0.  Other
     columns pass through; existing ones of those two names are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(language, score)
     position = docs.columns.index(text)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()),
-                           T.StructField("score", T.DoubleType())])
+    schema = T.StructType([*docs.schema.fields, T.StructField(language, T.StringType()),
+                           T.StructField(score, T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -170,6 +170,12 @@ def test_passage_that_the_source_also_quotes():
             assert matching_parts(own, other, 46, 0.8) == [(0, 55, at, at + 55, 1.0)]
 
 
+def test_short_items_count_as_one_shingle(spark):
+    bench = spark.createDataFrame([(1, "Blue Moon"), (2, "blue"), (3, "moon blue"), (4, " ")], "item_id long, text string")
+    docs = table(spark, [(1, "a once in a blue\nmoon day"), (2, "bluemoon"), (3, "blue"), (4, None)])
+    assert {(r.doc_id, r.item_id) for r in find_contaminated(docs, bench).collect()} == {(1, 1), (1, 2), (3, 2)}
+
+
 def test_short_passage_with_a_change_close_to_an_end(spark):
     rng = random.Random(9)
     passage = words(rng, 52).split()
