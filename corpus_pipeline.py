@@ -19,37 +19,49 @@ from shopcast.llm.language import UNDETERMINED, identify_languages, train_langua
 from shopcast.llm.packing import VOCABULARY, pack_documents
 from shopcast.llm.passages import remove_repeated_passages
 from shopcast.llm.simhash import keep_one_per_group
-from shopcast.llm.storage import stored
+from shopcast.llm.storage import stored, unused_name
 
 MIN_LANGUAGE_SCORE = 0.5
+BATCH_BYTES = "4m"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Send whole texts to Python workers in small batches, which take memory in the JVM and in the worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language the model recognises with a probability of at least a half."""
-    model = train_language_model(docs)
-    found = identify_languages(docs, model)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)) \
-        .select(docs.columns)
+    small_batches(spark)
+    language, score = unused_name(docs, "lang_pred"), unused_name(docs, "score")
+    found = identify_languages(docs, train_language_model(docs), language=language, score=score)
+    return found.where((F.col(language) != UNDETERMINED) & (F.col(score) >= MIN_LANGUAGE_SCORE)).select(docs.columns)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near duplicates."""
+    small_batches(spark)
     return keep_one_per_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document already has."""
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return remove_repeated_passages(docs).withColumn("n_chars", length)
+    small_batches(spark)
+    kept = remove_repeated_passages(docs)
+    if "n_chars" not in docs.columns:
+        return kept
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no item of the benchmark."""
+    small_batches(spark)
     return remove_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Where each document's tokens go in the training sequences."""
+    small_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
