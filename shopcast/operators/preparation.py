@@ -202,13 +202,17 @@ def fit_pruning(train: DataFrame, state: PreparationState,
     is never dropped)."""
     filled = train.select(*[state.finite_filled(c).alias(c) if c in FILLED
                             else F.col(c).cast("double").alias(c) for c in CANDIDATES])
-    pairs = [(i, j) for j in range(len(CANDIDATES)) for i in range(j)]
-    row = global_row(filled, *[abs_corr(F.col(CANDIDATES[i]), F.col(CANDIDATES[j]))
-                               .alias(f"r{i}_{j}") for i, j in pairs])
+    # Every value is finite after the fills, so sums of products of centred values do for all pairs at once.
+    known = global_row(filled, *[f(c).alias(f"{f.__name__}_{c}") for c in CANDIDATES for f in (F.min, F.max, F.avg)])
+    varying = [c for c in CANDIDATES if known[f"min_{c}"] is not None and known[f"min_{c}"] < known[f"max_{c}"]]
+    centred = filled.select(*[(F.col(c) - F.lit(known[f"avg_{c}"])).alias(c) for c in varying])
+    sums = global_row(centred, *[F.sum(F.col(a) * F.col(b)).alias(f"{a} {b}")
+                                                               for k, b in enumerate(varying) for a in varying[:k + 1]])
     max_corr: dict[str, float | None] = {}
     kept = []
     for j, c in enumerate(CANDIDATES):
-        values = [row[f"r{i}_{j}"] for i in range(j) if row[f"r{i}_{j}"] is not None]
+        values = [abs(sums[f"{a} {c}"]) / (sums[f"{a} {a}"] * sums[f"{c} {c}"]) ** 0.5
+                  for a in CANDIDATES[:j] if a in varying and c in varying]
         max_corr[c] = max(values) if values else None
         dropped = max_corr[c] is not None and max_corr[c] > threshold and c != TARGET
         if not dropped:

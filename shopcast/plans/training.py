@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcast.operators import models
-from shopcast.operators.forecast import ar_forecasts, next_month_rows, one_month_errors, seasonal_forecasts
+from shopcast.operators.forecast import (ar_forecasts, horizon_errors, next_month_rows, one_month_errors,
+                                         seasonal_forecasts, unusual_months)
 from shopcast.operators.monthly import KEY
-from shopcast.operators.preparation import TARGET
+from shopcast.operators.preparation import TARGET, train_month_cutoff
 from shopcast.plans import preparation, staging
 from shopcast.session import dataset_tag, fresh_dir, shared_dir
 from shopcast.sources.readers import read_table
@@ -28,7 +29,7 @@ from shopcast.sources.readers import read_table
 _LOCK = threading.RLock()
 
 FOLDS = 3
-SEARCH_THREADS = 4
+SEARCH_THREADS = 12
 FOREST = models.ForestSettings()
 BOOSTING = models.BoostingSettings()
 
@@ -232,3 +233,22 @@ def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error of both per-series models for each of the last three months."""
     return one_month_errors(staging.features(spark, data_dir))
+
+
+def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str, months: int | None = None) -> DataFrame:
+    """Error of both per-series models by months ahead, with the last ``months`` hidden.
+
+    By default those are the months after the training months."""
+    panel = staging.features(spark, data_dir)
+    last = panel.agg(F.max("date_block_num")).first()[0] or 0
+    if months is None:
+        months = last - (train_month_cutoff(panel)[0] or 0)
+    return horizon_errors(panel, last - months, months)
+
+
+def flag_unusual_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a shop's units of a category break the pattern that both time-series models
+    expected; the other months are listed too, with ``unusual`` false."""
+    units = staging.features(spark, data_dir).where(F.col("main_category_id").isNotNull()) \
+        .groupBy("date_block_num", "shop_id", F.col("main_category_id").alias("item_id")).agg(F.sum(TARGET).alias(TARGET))
+    return unusual_months(units).withColumnRenamed("item_id", "main_category_id")
