@@ -9,7 +9,10 @@ linear interpolation, and are found by a few more scans.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -172,30 +175,54 @@ def density(df: DataFrame, column: str = "item_price", points: int = 200,
     minimum to the maximum, with bandwidth sample std * n^(-1/5), and the
     density scaled to the counts of a ``bins``-bin histogram.
 
-    Values are first collapsed to (value, count), then all grid points are
-    accumulated in one aggregation pass (one sum per point), so no row is
-    expanded or paired.
+    Values are collapsed to buckets a quarter of the bandwidth wide, each with its
+    first ``MOMENTS`` moments.  A bucket's kernel sum at a point is a series in those
+    moments, so the cost depends on the number of buckets with values and not on how many
+    distinct values there are.  The series are cut off below 1e-12 of the kernel's height.
     """
-    c = F.col(column)
+    c = F.col(column).cast("double")
     st = global_row(df, F.count(c).alias("n"), F.min(c).alias("a"), F.max(c).alias("b"),
                     F.stddev_samp(c).alias("s"))
-    spark = df.sparkSession
     n, a, b, s = st["n"], st["a"], st["b"], st["s"]
     if not n or s is None or s == 0:
         raise ValueError("density needs at least two distinct values (bandwidth > 0)")
     h = s * n ** (-0.2)
-    step = (b - a) / (points - 1)
-    xs = [a + j * step for j in range(points)]
-    values = df.where(c.isNotNull()).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("k"))
-    sums = values.agg(*[F.sum(F.col("k") * F.exp(-F.pow((F.lit(x) - F.col("v")) / F.lit(h), 2) / 2))
-                        .alias(f"_d{j}") for j, x in enumerate(xs)])
+    xs = [a + j * ((b - a) / (points - 1)) for j in range(points)]
+    bucket = F.floor((c - F.lit(a)) / F.lit(h / 4))
+    offset = (c - F.lit(a)) / F.lit(h) - (F.col("bucket") + 0.5) / 4
+    buckets = df.where(c.isNotNull()).select(bucket.alias("bucket"), c.alias(column)).select("bucket", offset.alias("offset")) \
+        .groupBy("bucket").agg(*[F.sum(F.pow("offset", F.lit(k))).alias(f"m{k}") for k in range(MOMENTS)])
+
+    def kernel_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            centres = (batch["bucket"].to_numpy() + 0.5) / 4
+            moments = batch[[f"m{k}" for k in range(MOMENTS)]].to_numpy()
+            yield pd.DataFrame({"point": range(points),
+                                "total": [_kernel_sum((x - a) / h - centres, moments) for x in xs]})
+
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    scale = n * (b - a) / bins
-    structs = [F.struct(F.lit(j).cast("bigint").alias("point"), F.lit(x).alias("x"),
-                        (F.col(f"_d{j}") * F.lit(norm)).alias("density"),
-                        (F.col(f"_d{j}") * F.lit(norm) * F.lit(scale)).alias("count"))
-               for j, x in enumerate(xs)]
-    return _unpivot_structs(sums, structs)
+    grid = df.sparkSession.createDataFrame(list(enumerate(xs)), "point bigint, x double")
+    sums = buckets.mapInPandas(kernel_sums, "point bigint, total double").groupBy("point") \
+        .agg((F.sum("total") * F.lit(norm)).alias("density"))
+    return grid.join(sums, "point").select("point", "x", "density",
+                                           (F.col("density") * F.lit(n * (b - a) / bins)).alias("count"))
+
+
+MOMENTS = 20
+
+
+def _kernel_sum(distance: np.ndarray, moments: np.ndarray) -> float:
+    """Sum of exp(-(u - d)^2 / 2) over the values of all buckets, from the moments of their offsets d.
+
+    ``distance`` has u, from each bucket's centre to the point in bandwidths.  The series is that of
+    the Hermite polynomials: exp(u d - d^2 / 2) = sum of He_k(u) d^k / k!.
+    """
+    before, term = np.zeros_like(distance), np.ones_like(distance)
+    total = term * moments[:, 0]
+    for k in range(1, MOMENTS):
+        before, term = term, (distance * term - before) / k
+        total += term * moments[:, k]
+    return float((np.exp(-distance ** 2 / 2) * total).sum())
 
 
 def top_groups(df: DataFrame, dimensions: dict[str, str], measure: str = "item_cnt_day",

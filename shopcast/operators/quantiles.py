@@ -46,10 +46,10 @@ class _Search:
             value = F.when(F.col(self.column) < F.lit(self.high), value)
         return value
 
-    def pivots(self) -> Column:
+    def shares(self) -> list[float]:
+        """Probabilities, among those values, a little below and above the rank."""
         share, margin = (self.rank - self.below) / self.inside, 2 / PIVOT_ACCURACY
-        return F.percentile_approx(self.values(), [max(share - margin, 0.0), min(share + margin, 1.0)],
-                                   PIVOT_ACCURACY)
+        return [max(share - margin, 0.0), min(share + margin, 1.0)]
 
     def narrow(self, pivots: list[float], counts: list[tuple[int, int]]) -> None:
         """Go on between two pivots, given how many values are below and how many up to each."""
@@ -66,7 +66,15 @@ class _Search:
 
 
 def _narrow_all(values: DataFrame, searches: list[_Search]) -> None:
-    pivots = global_row(values, *[s.pivots().alias(f"p{i}") for i, s in enumerate(searches)])
+    # Searches among the same values share a sketch.
+    alike: dict[tuple, list[_Search]] = {}
+    for s in searches:
+        alike.setdefault((s.column, s.low, s.high), []).append(s)
+    row = global_row(values, *[F.percentile_approx(group[0].values(), [q for s in group for q in s.shares()],
+                                                   PIVOT_ACCURACY).alias(f"p{i}")
+                               for i, group in enumerate(alike.values())])
+    searches = [s for group in alike.values() for s in group]
+    pivots = [found[k:k + 2] for found in row for k in range(0, len(found), 2)]
     counts = global_row(values, *[
         F.struct(F.count_if(s.values() < F.lit(pivot)), F.count_if(s.values() <= F.lit(pivot))).alias(f"c{i}_{j}")
         for i, s in enumerate(searches) for j, pivot in enumerate(pivots[i])])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopcast.functions.dates import parse_day_first
 from shopcast.operators import cleaning
+from shopcast.operators.shops import kept_shop_ids, restate_shops
 from shopcast.operators.translation import translate_column, translated_names
 from shopcast.operators.validation import TableValidationError, validation_report
 from shopcast.plans import staging
@@ -153,7 +154,34 @@ def zero_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.zero_returns(staging.sales(spark, data_dir))
 
 
+def merge_duplicate_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean daily sales in which a shop listed under several ids counts as one.
+
+    Stores the ids kept for each shop (stage ``kept_shop_ids``) and the restated sales."""
+    sales = staging.cleaned(spark, data_dir)
+    kept = staging.materialize(spark, data_dir, "kept_shop_ids",
+                               lambda: kept_shop_ids(read_table(spark, data_dir, "shops"), sales))
+    columns = ["date", "date_block_num", "shop_id", "original_shop_id", "item_id", "item_price", "item_cnt_day",
+               "month_year"]
+    return staging.materialize(spark, data_dir, "restated_sales", lambda: restate_shops(sales, kept).select(columns))
+
+
 # Reference SQL (DuckDB dialect).
+MERGE_DUPLICATE_SHOPS_SQL = staging.with_ctes(staging.CLEANED_SALES_CTES + r""",
+ids AS (SELECT shop_id, min(shop_name) AS shop_name FROM shops GROUP BY shop_id),
+keyed AS (
+  SELECT shop_id, regexp_replace(lower(nfc_normalize(shop_name)), '[^\p{L}\p{N}]', '', 'g') AS name_key,
+         (SELECT max(date) FROM clean c WHERE c.shop_id = ids.shop_id) AS last_sale
+  FROM ids),
+kept AS (
+  SELECT shop_id AS original_shop_id,
+         first_value(shop_id) OVER (PARTITION BY name_key, CASE WHEN name_key = '' THEN shop_id END
+                                    ORDER BY last_sale DESC NULLS LAST, shop_id) AS kept_id
+  FROM keyed)""", r"""
+SELECT date, date_block_num, coalesce(k.kept_id, c.shop_id) AS shop_id, c.shop_id AS original_shop_id, item_id,
+       item_price, item_cnt_day, month_year
+FROM clean c LEFT JOIN kept k ON k.original_shop_id = c.shop_id""")
+
 _VALID = r"regexp_full_match({c}, '[0-9]{{1,2}}\.[0-9]{{1,2}}\.[0-9]{{4}}')"
 _PARSE = ("CAST(CASE WHEN " + _VALID + " THEN try_strptime({c}, '%d.%m.%Y') END AS DATE)")
 

@@ -7,8 +7,10 @@ the non-null ``item_price`` values of the daily sales (NaN read as null).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopcast.operators import outliers, profiling
+from shopcast.operators.quantiles import exact_quantiles
 from shopcast.plans import staging
 from shopcast.sources.readers import read_table
 from shopcast.sources.schemas import RAW_INPUTS, RETAIL_TABLES, SCHEMAS, sql_type_name
@@ -88,6 +90,14 @@ def approx_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                     approximate=True)
 
 
+def exact_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of prices and their exact quantiles, however many distinct prices there are."""
+    prices = staging.sales(spark, data_dir).select("item_price")
+    names = {"p01": 0.01, "q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
+    found = exact_quantiles(prices, {"item_price": F.col("item_price")}, list(names.values()))["item_price"]
+    return prices.agg(F.count("item_price").alias("n"), *[F.lit(q).cast("double").alias(c) for c, q in zip(names, found)])
+
+
 def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best-selling shops and categories by units, by Spanish name."""
     return profiling.top_groups(staging.filtered(spark, data_dir),
@@ -193,6 +203,12 @@ FROM grid, vals, st GROUP BY grid.j, grid.x, st.n, st.h, st.a, st.b"""
 _RAW_SALES = ("SELECT date, date_block_num, shop_id, item_id, " + _num("item_price")
               + " AS item_price, " + _num("item_cnt_day") + " AS item_cnt_day FROM sales_train")
 
+EXACT_PRICE_QUANTILES_SQL = f"""
+WITH p AS (SELECT {_num("item_price")} AS v FROM sales_train)
+SELECT count(v) AS n, quantile_cont(v, 0.01) AS p01, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+       quantile_cont(v, 0.75) AS q3, quantile_cont(v, 0.99) AS p99
+FROM p"""
+
 OUTLIERS_IQR_SQL = f"""
 WITH s AS ({_RAW_SALES}),
 q AS (SELECT quantile_cont(item_price, 0.25) AS q1, quantile_cont(item_price, 0.75) AS q3 FROM s)

@@ -49,7 +49,8 @@ def label_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest predictions, row ids and modal names for every panel row,
     written as the final results CSV folder."""
-    scored = training.train_and_predict(spark, data_dir)
+    training.ensure_forest(spark, data_dir)
+    scored = training.batch_predict(spark, data_dir)
     results = _label(scored, spark, data_dir)
     out = fresh_dir(spark, "results")
     write_parquet(results, f"{out}/results")

@@ -11,6 +11,7 @@ import random
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from itertools import product
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -94,12 +95,6 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict(model, staging.features(spark, data_dir), preparation.fitted_state(spark, data_dir))
 
 
-def train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the forest unless this input has one, then score every panel row."""
-    ensure_forest(spark, data_dir)
-    return batch_predict(spark, data_dir)
-
-
 def ensure_forest(spark: SparkSession, data_dir: str) -> None:
     """Train and save the forest unless one was saved for this input."""
     with _LOCK:
@@ -141,38 +136,50 @@ def _search_rows(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, Dat
     return prepare, staging.materialize(spark, data_dir, "search_rows", build)
 
 
-def _search(spark: SparkSession, data_dir: str, name: str, settings: list[tuple], kinds: list, score, error,
-            refit) -> list[tuple]:
-    """Mean error of each setting over the folds; the best is refitted on all rows and saved.
+def _regressor(name: str, setting: tuple):
+    if name == "random_forest":
+        return models.forest(replace(FOREST, num_trees=setting[0], max_depth=setting[1]))
+    return models.boosted_trees(replace(BOOSTING, max_iter=setting[0], max_depth=setting[1], step_size=setting[2]))
+
 
-    Settings of one kind share their fits: ``score`` fits a kind on a fold's
-    training rows and scores the held-out ones, and ``error`` picks a setting's
-    error from those scores by (kind, fold).
+def _search(spark: SparkSession, data_dir: str, saved_as: str, name: str, settings: list[tuple]) -> list[tuple]:
+    """(setting..., mean RMSE over the folds, best) of each setting of a model.
+
+    The best setting, the earlier one of equals, is refitted on all training rows and saved.
+    Boosted trees of fewer rounds are the beginning of those of more, so settings that differ
+    in the rounds only share their fits.
     """
     prepare, rows = _search_rows(spark, data_dir)
-    jobs = [(kind, k) for kind in kinds for k in range(FOLDS)]
+    boosted = name == "boosted_trees"
+    kinds = sorted({(max(s[0] for s in settings), *s[1:]) for s in settings}) if boosted else settings
+
+    def errors(job: tuple[tuple, int]) -> list[float]:
+        """The error on a fold, for boosted trees after each round."""
+        kind, fold = job
+        held = rows.where(F.col("fold") == fold)
+        fitted = _regressor(name, kind).fit(models.laid_out(rows.where(F.col("fold") != fold)))
+        if boosted:
+            return [e ** 0.5 for e in fitted.evaluateEachIteration(held, "squared")]
+        return [models.rmse(fitted.transform(held))]
+
+    jobs = [(kind, fold) for kind in kinds for fold in range(FOLDS)]
     with ThreadPoolExecutor(SEARCH_THREADS) as pool:
-        scored = dict(zip(jobs, pool.map(lambda job: score(job[0], rows.where(F.col("fold") != job[1]),
-                                                           rows.where(F.col("fold") == job[1])), jobs)))
-    errors = [sum(error(setting, scored, k) for k in range(FOLDS)) / FOLDS for setting in settings]
-    best = min(range(len(settings)), key=lambda i: (errors[i], i))
-    _save(spark, data_dir, name, PipelineModel([*prepare.stages, refit(settings[best]).fit(models.laid_out(rows))]))
-    return [(*setting, error, i == best) for i, (setting, error) in enumerate(zip(settings, errors))]
+        scored = dict(zip(jobs, pool.map(errors, jobs)))
+    kind_of = {s: next(k for k in kinds if k[1:] == s[1:]) if boosted else s for s in settings}
+    means = [sum(scored[kind_of[s], fold][s[0] - 1 if boosted else 0] for fold in range(FOLDS)) / FOLDS for s in settings]
+    best = min(range(len(settings)), key=lambda i: (means[i], i))
+    _save(spark, data_dir, saved_as,
+          PipelineModel([*prepare.stages, _regressor(name, settings[best]).fit(models.laid_out(rows))]))
+    return [(*s, mean, i == best) for i, (s, mean) in enumerate(zip(settings, means))]
 
 
-def grid_search(spark: SparkSession, data_dir: str, trees: tuple[int, int] = (100, 200),
+def grid_search(spark: SparkSession, data_dir: str, trees: tuple[int, ...] = (100, 200),
                 depths: tuple[int, ...] = (10, 20)) -> DataFrame:
     """Three-fold cross-validated RMSE of the forest over numbers of trees x
-    depths; the best setting is refitted on all training rows and saved.
-
-    Trees are independent, so the small forest's trees are part of the large one."""
-    settings = [(t, d) for t in trees for d in depths]
-    rows = _search(spark, data_dir, "grid_search", settings, list(depths),
-                   lambda d, train, held: models.forest_errors(train, held, trees, replace(FOREST, max_depth=d)),
-                   lambda s, scored, k: scored[s[1], k][trees.index(s[0])],
-                   lambda best: models.forest(replace(FOREST, num_trees=best[0], max_depth=best[1])))
+    depths; the best setting is refitted on all training rows and saved."""
     return spark.createDataFrame(
-        rows, "num_trees bigint, max_depth bigint, mean_cv_rmse double, best boolean")
+        _search(spark, data_dir, "grid_search", "random_forest", list(product(trees, depths))),
+        "num_trees bigint, max_depth bigint, mean_cv_rmse double, best boolean")
 
 
 def random_search(spark: SparkSession, data_dir: str, n_iter: int = 10,
@@ -180,23 +187,41 @@ def random_search(spark: SparkSession, data_dir: str, n_iter: int = 10,
                   rates: tuple[float, ...] = (0.01, 0.1)) -> DataFrame:
     """Three-fold cross-validated RMSE of boosted trees over a seeded sample of
     at most ``n_iter`` settings of rounds x depth x rate; the best is refitted
-    on all training rows and saved.
-
-    A model of 100 rounds is the first half of one of 200, so settings that
-    differ in the rounds only share a fit."""
-    space = [(it, d, lr) for it in rounds for d in depths for lr in rates]
+    on all training rows and saved."""
+    space = list(product(rounds, depths, rates))
     sampled = sorted(random.Random(42).sample(space, min(n_iter, len(space))))
-
-    def score(kind: tuple, train: DataFrame, held: DataFrame) -> list[float]:
-        most = max(it for it, *rest in sampled if tuple(rest) == kind)
-        settings = replace(BOOSTING, max_iter=most, max_depth=kind[0], step_size=kind[1])
-        return models.boosting_errors(train, held, settings)
-    rows = _search(spark, data_dir, "random_search", sampled, sorted({(d, lr) for _, d, lr in sampled}), score,
-                   lambda s, scored, k: scored[s[1:], k][s[0] - 1], lambda best: models.boosted_trees(
-                       replace(BOOSTING, max_iter=best[0], max_depth=best[1], step_size=best[2])))
     return spark.createDataFrame(
-        rows, "max_iter bigint, max_depth bigint, step_size double, mean_cv_rmse double, "
-              "best boolean")
+        _search(spark, data_dir, "random_search", "boosted_trees", sampled),
+        "max_iter bigint, max_depth bigint, step_size double, mean_cv_rmse double, best boolean")
+
+
+# Search spaces by model name; the last-named value varies fastest.
+SEARCH_SPACES = {
+    "random_forest": {"num_trees": [100, 200], "max_depth": [10, 20]},
+    "boosted_trees": {"num_trees": [100, 200], "max_depth": [3, 6], "step_size": [0.01, 0.1]},
+}
+
+
+def tune_selected_model(spark: SparkSession, data_dir: str,
+                        spaces: dict[str, dict[str, list]] | None = None) -> DataFrame:
+    """Choose the better of the forest and the boosted trees, then tune it over its own search space.
+
+    One row per setting with its cross-validated RMSE; the best one is refitted on all
+    training rows, saved, and scored on the validation months.  A model without a search
+    space keeps its own settings.
+    """
+    name = select_model(spark, data_dir).where("chosen").first()["model"]
+    own = {"num_trees": FOREST.num_trees, "max_depth": FOREST.max_depth} if name == "random_forest" else \
+        {"num_trees": BOOSTING.max_iter, "max_depth": BOOSTING.max_depth, "step_size": BOOSTING.step_size}
+    space = {k: [v] for k, v in own.items()} | (SEARCH_SPACES if spaces is None else spaces).get(name, {})
+    settings = list(product(*[space[k] for k in own]))
+    found = _search(spark, data_dir, "tuned", name, settings)
+    _, error = models.rmse_pair(models.predict(load_saved(spark, data_dir, "tuned"), staging.features(spark, data_dir),
+                                               preparation.fitted_state(spark, data_dir)))
+    rows = [(name, i, s[0], s[1], s[2] if len(s) > 2 else None, cv, best, error if best else None)
+            for i, (*s, cv, best) in enumerate(found, 1)]
+    return spark.createDataFrame(rows, "model string, setting bigint, num_trees bigint, max_depth bigint, "
+                                       "step_size double, mean_cv_rmse double, best boolean, val_rmse double")
 
 
 def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,23 @@ def test_searches_mark_the_setting_with_the_lowest_error(spark, small_dir, searc
         assert best[0]["step_size"] == 0.3
 
 
+@pytest.mark.parametrize("name,own", [("random_forest", (3, 4, None)), ("boosted_trees", (3, 2, 0.1))])
+def test_the_chosen_model_is_tuned_over_its_own_space(spark, small_dir, monkeypatch, name, own):
+    monkeypatch.setattr(training, "select_model", lambda *args: spark.createDataFrame(
+        [(name, True), ("other", False)], "model string, chosen boolean"))
+    spaces = {"random_forest": {"num_trees": [1, 4], "max_depth": [1, 4]},
+              "boosted_trees": {"num_trees": [1, 4], "max_depth": [2], "step_size": [0.001, 0.3]}}
+    rows = training.tune_selected_model(spark, small_dir, spaces).orderBy("setting").collect()
+    wanted = [(1, 1, None), (1, 4, None), (4, 1, None), (4, 4, None)] if name == "random_forest" else \
+        [(1, 2, 0.001), (1, 2, 0.3), (4, 2, 0.001), (4, 2, 0.3)]
+    assert [(r["num_trees"], r["max_depth"], r["step_size"]) for r in rows] == wanted
+    (best,) = [r for r in rows if r["best"]]
+    assert best["mean_cv_rmse"] == min(r["mean_cv_rmse"] for r in rows) and best["val_rmse"] > 0
+    assert all(r["model"] == name and (r["val_rmse"] is None) != r["best"] for r in rows)
+    (alone,) = training.tune_selected_model(spark, small_dir, {}).collect()
+    assert (alone["num_trees"], alone["max_depth"], alone["step_size"]) == own and alone["best"]
+
+
 def test_every_listed_pair_gets_a_forecast(spark, small_dir):
     pairs = spark.read.parquet(f"{small_dir}/forecast_pairs.parquet")
     found = training.forecast_next_month(spark, small_dir)

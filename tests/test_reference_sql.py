@@ -40,6 +40,8 @@ CASES = [
     (ingest.month_lookup, ingest.MONTH_LOOKUP_SQL),
     (ingest.clip_prices, ingest.CLIP_VALUES_SQL),
     (ingest.zero_returns, ingest.ZERO_RETURNS_SQL),
+    (ingest.merge_duplicate_shops, ingest.MERGE_DUPLICATE_SHOPS_SQL),
+    (profiling.exact_price_quantiles, profiling.EXACT_PRICE_QUANTILES_SQL),
     (profiling.eda_profile, profiling.EDA_PROFILE_SQL),
     (profiling.completeness, profiling.COMPLETENESS_SQL),
     (profiling.table_info, profiling.TABLE_INFO_SQL),
