@@ -1,20 +1,13 @@
-"""Key-based merge of daily-sales batches into a stored monthly table.
+"""Monthly units kept current while batches of daily sales arrive.
 
-The stored table keeps additive partial sums per (month, shop, item): units
-and their count, price sum and count, and rows merged.  Merging a batch rolls
-it up, adds the sums to the stored ones of the same months, and writes those
-months anew; months the batch does not touch stay where they are.  A commit
-row, written last, names the batch, its months and the folder that holds them.
-A batch that has a commit is skipped, so merging it again changes nothing, and
-a merge interrupted before its commit is simply redone.
-
-One job at a time may merge into a table.
+Each batch leaves partial sums per (month, shop, item) in a partition of its own: units,
+price sum and count, and rows.  The monthly table is their sum.  A batch that comes again
+replaces its own partition, so it counts once however often it is replayed, and rows with
+old dates count like any others.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,81 +16,53 @@ from shopcast.functions.dates import month_index, parse_day_first
 from shopcast.functions.numeric import nan_to_null
 
 KEY = ["date_block_num", "shop_id", "item_id"]
-SUMS = ["units_sum", "units_n", "price_sum", "price_n", "daily_rows"]
-STORED = ("date_block_num bigint, shop_id bigint, item_id bigint, units_sum double, units_n bigint, "
-          "price_sum double, price_n bigint, daily_rows bigint")
-COMMIT = "batch string, version bigint, folder string, months array<bigint>"
+SUMS = ["units_sum", "price_sum", "price_n", "daily_rows"]
+STORED = ("date_block_num bigint, shop_id bigint, item_id bigint, units_sum double, price_sum double, "
+          "price_n bigint, daily_rows bigint")
 # January of this year is month 1.
 STREAM_BASE_YEAR = 2013
 
 
-def batch_rollup(batch: DataFrame, base_year: int = STREAM_BASE_YEAR) -> DataFrame:
-    """Partial sums per key of a batch's valid rows with a known shop and item."""
+def valid_sales(batch: DataFrame, base_year: int = STREAM_BASE_YEAR) -> DataFrame:
+    """Rows with a valid day and a known shop and item: key, ``day``, price and units."""
     day = parse_day_first(F.col("date"))
-    rows = batch.select(day.alias("d"), "shop_id", "item_id",
-                        nan_to_null(F.col("item_price")).alias("item_price"),
-                        nan_to_null(F.col("item_cnt_day")).alias("item_cnt_day")).where(
-        F.col("d").isNotNull() & F.col("shop_id").isNotNull() & F.col("item_id").isNotNull())
-    return rows.groupBy(
-        month_index(F.year("d"), F.month("d"), F.lit(base_year)).cast("bigint").alias("date_block_num"),
-        "shop_id", "item_id").agg(
+    return batch.where(day.isNotNull() & F.col("shop_id").isNotNull() & F.col("item_id").isNotNull()) \
+        .select(month_index(F.year(day), F.month(day), F.lit(base_year)).cast("bigint").alias("date_block_num"),
+                "shop_id", "item_id", day.alias("day"), nan_to_null(F.col("item_price")).alias("item_price"),
+                nan_to_null(F.col("item_cnt_day")).alias("item_cnt_day"))
+
+
+def partial_sums(sales: DataFrame) -> DataFrame:
+    """The sums per key that a batch leaves behind."""
+    return sales.groupBy(*KEY).agg(
         F.coalesce(F.sum("item_cnt_day"), F.lit(0.0)).alias("units_sum"),
-        F.count("item_cnt_day").alias("units_n"),
         F.coalesce(F.sum("item_price"), F.lit(0.0)).alias("price_sum"),
-        F.count("item_price").alias("price_n"),
-        F.count(F.lit(1)).alias("daily_rows"))
-
-
-class MonthlyTable:
-    """A monthly table at ``root`` (a folder this job owns)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _commits(self) -> DataFrame:
-        """One row per merged batch; written through Spark, so any file system it reaches will do."""
-        try:
-            return self.spark.read.schema(COMMIT).json(f"{self.root}/commits")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], COMMIT)
-
-    def _current(self) -> tuple[int, dict[int, str]]:
-        """The last version, and for each month the folder that holds it now."""
-        rows = self._commits().select("version", "folder", F.explode_outer("months").alias("month")) \
-            .groupBy("month").agg(F.max("version").alias("version"), F.max_by("folder", "version").alias("folder")) \
-            .collect()
-        return max((r.version for r in rows), default=0), {r.month: r.folder for r in rows if r.month is not None}
-
-    def _read(self, folders: dict[int, str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], STORED)
-        base = f"{self.root}/months"
-        return self.spark.read.schema(f"{STORED}, folder string").option("basePath", base) \
-            .parquet(*[f"{base}/folder={folder}/date_block_num={month}" for month, folder in folders.items()]) \
-            .select(*KEY, *SUMS)
-
-    def merge(self, batch: DataFrame, batch_id: str | int) -> bool:
-        """Merge one batch of daily rows; False when it was merged before."""
-        if not self._commits().where(F.col("batch") == str(batch_id)).isEmpty():
-            return False
-        incoming = batch_rollup(batch).persist()
-        months = [r.date_block_num for r in incoming.select("date_block_num").distinct().collect()]
-        version, folders = self._current()
-        folder = f"m{uuid.uuid4().hex}"
-        if months:
-            self._read({m: folders[m] for m in months if m in folders}).unionByName(incoming) \
-                .groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in SUMS]) \
-                .write.partitionBy("date_block_num").parquet(f"{self.root}/months/folder={folder}")
-        incoming.unpersist()
-        self.spark.createDataFrame([(str(batch_id), version + 1, folder, months)], COMMIT) \
-            .coalesce(1).write.mode("append").json(f"{self.root}/commits")
-        return True
-
-    def table(self) -> DataFrame:
-        """The merged table: units, mean price and rows merged per key."""
-        return self._read(self._current()[1]).select(
-            *KEY, F.col("units_sum").alias("item_cnt_month"),
-            F.when(F.col("price_n") > 0, F.col("price_sum") / F.col("price_n")).alias("item_price"), "daily_rows")
+        F.count("item_price").alias("price_n"), F.count(F.lit(1)).alias("daily_rows"))
+
+
+def write_part(rows: DataFrame, path: str, batch_id: str | int) -> None:
+    """Write the rows as the partition of one batch, in place of what it held."""
+    rows.withColumn("batch", F.lit(str(batch_id))).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+
+
+def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All partitions written so far, with their ``batch``; empty before the first."""
+    try:
+        return spark.read.schema(f"{schema}, batch string").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], f"{schema}, batch string")
+
+
+def merge_batch(batch: DataFrame, path: str, batch_id: str | int) -> None:
+    """Merge one batch of daily sales into the monthly table at ``path``."""
+    write_part(partial_sums(valid_sales(batch)), path, batch_id)
+
+
+def monthly_table(spark: SparkSession, path: str) -> DataFrame:
+    """Units, mean price and rows merged per key, as of the last batch."""
+    return read_parts(spark, path, STORED).groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in SUMS]).select(
+        *KEY, F.col("units_sum").alias("item_cnt_month"),
+        F.when(F.col("price_n") > 0, F.col("price_sum") / F.col("price_n")).alias("item_price"), "daily_rows")

@@ -6,8 +6,7 @@
   which is current after every batch.
 
 Both write through ``foreachBatch``.  A batch replayed after a failure
-replaces its own output, or is skipped if it was merged, so together with the
-checkpointed offsets every input row lands exactly once.  Late rows (old dates
+replaces its own output, so together with the checkpointed offsets every input row lands exactly once.  Late rows (old dates
 arriving last) count fully: the totals are in the monthly table and not in
 streaming state, so no watermark has to drop them and no state grows.
 """
@@ -20,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopcast.operators.cleaning import split_by_date_validity
 from shopcast.sources.readers import normalise
 from shopcast.sources.schemas import SALES_TRAIN
-from shopcast.streaming.merge import MonthlyTable
+from shopcast.streaming.merge import merge_batch, monthly_table
 
 
 def read_sales_stream(spark: SparkSession, source_dir: str,
@@ -64,10 +63,10 @@ def start_monthly_stream(spark: SparkSession, source_dir: str, table_path: str,
                          available_now: bool = True) -> StreamingQuery:
     """Keep the monthly table at ``table_path`` current while daily sales arrive.
 
-    A table belongs to one checkpoint, whose batch numbers tell what was merged.
+    A table belongs to one checkpoint, whose batch numbers name its partitions.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        MonthlyTable(batch.sparkSession, table_path).merge(batch, batch_id)
+        merge_batch(batch, table_path, batch_id)
 
     writer = (read_sales_stream(spark, source_dir, files_per_batch).writeStream
               .foreachBatch(process).option("checkpointLocation", checkpoint))
@@ -78,4 +77,4 @@ def start_monthly_stream(spark: SparkSession, source_dir: str, table_path: str,
 
 def current_monthly_units(spark: SparkSession, table_path: str) -> DataFrame:
     """Units and daily rows per (month, shop, item) as of the last finished batch."""
-    return MonthlyTable(spark, table_path).table().drop("item_price")
+    return monthly_table(spark, table_path).drop("item_price")

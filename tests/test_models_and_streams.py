@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shopcast.operators import models, preparation as prep
 from shopcast.plans import staging
-from shopcast.streaming.merge import MonthlyTable
+from shopcast.streaming.closing import add_batch, closing_monthly_units
+from shopcast.streaming.merge import STORED, merge_batch, monthly_table, read_parts
 from shopcast.streaming.sales_stream import (
     current_monthly_units,
     read_batches,
@@ -86,24 +87,32 @@ def test_streams_count_every_row_once_across_restarts(spark):
 
 
 def test_merging_a_batch_again_changes_nothing(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    table = MonthlyTable(spark, os.path.join(root, "monthly"))
+    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "monthly")
+    assert monthly_table(spark, table).count() == 0
     b0 = _sales(spark, [("01.01.2013", 0, 1, 1, 10.0, 1.0), ("05.01.2013", 0, 1, 1, 20.0, 2.0)])
     b1 = _sales(spark, [("01.02.2013", 1, 1, 1, 30.0, 1.0), ("09.01.2013", 0, 1, 1, None, 4.0)])
-    assert table.merge(b0, "0") and table.merge(b1, "1")
-    assert not table.merge(b0, "0")
-    rows = {r[0]: (r[3], r[4], r[5]) for r in table.table().collect()}
+    merge_batch(_sales(spark, [("bad", 0, 1, 1, 10.0, 1.0)]), table, "invalid")
+    assert monthly_table(spark, table).count() == 0
+    for batch, name in ((b0, "0"), (b1, "1"), (b0, "0")):
+        merge_batch(batch, table, name)
+        merge_batch(batch, table, name)
+    rows = {r[0]: (r[3], r[4], r[5]) for r in monthly_table(spark, table).collect()}
     assert rows == {1: (7.0, 15.0, 3), 2: (1.0, 30.0, 1)}
 
 
-def test_merging_rewrites_only_the_months_of_the_batch(spark):
-    root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "monthly")
-    table = MonthlyTable(spark, root)
-    assert table.merge(_sales(spark, [("bad", 0, 1, 1, 10.0, 1.0)]), "invalid") and table.table().count() == 0
-    table.merge(_sales(spark, [("01.01.2013", 0, 1, 1, 10.0, 1.0), ("01.02.2013", 1, 1, 1, 20.0, 2.0)]), "two months")
-    before = set(os.listdir(f"{root}/months"))
-    table.merge(_sales(spark, [("05.02.2013", 1, 1, 1, None, None), ("05.02.2013", 1, 2, 1, 5.0, 1.0)]), "february")
-    (added,) = set(os.listdir(f"{root}/months")) - before
-    assert [n for n in os.listdir(f"{root}/months/{added}") if "=" in n] == ["date_block_num=2"]
-    assert sorted(map(tuple, table.table().collect())) == [
-        (1, 1, 1, 1.0, 10.0, 1), (2, 1, 1, 2.0, 20.0, 2), (2, 2, 1, 1.0, 5.0, 1)]
+def test_months_close_after_the_stated_lateness(spark):
+    """Days, units and batches are made up; the last batches are replayed, as after a stop."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = lambda text, units=1.0: (text, 0, 1, 1, 10.0, units)
+    batches = [[day("05.01.2013"), day("31.01.2013", None), day("n/a")],
+               [day("10.02.2013"), day("02.01.2013", 5.0), day("10.02.2013")],
+               [],
+               [day("03.01.2013", 7.0), day("11.02.2013")],
+               [day("28.03.2013"), day("04.01.2013", 9.0)]]
+    for k in (0, 1, 2, 3, 3, 2, 3, 4, 4):
+        add_batch(_sales(spark, batches[k]), root, k, lateness=10)
+    found = {r.date_block_num: tuple(r)[3:] for r in closing_monthly_units(spark, root).collect()}
+    # January stays open until a day after 10 February has come.
+    assert found == {1: (13.0, 4, 1), 2: (3.0, 3, 0), 3: (1.0, 1, 0)}
+    carried = read_parts(spark, f"{root}/open", STORED).where("batch = 4")
+    assert [r.date_block_num for r in carried.collect()] == [3]
