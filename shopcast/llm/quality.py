@@ -219,7 +219,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
                                                             F.pmod(F.xxhash64(doc_id), F.lit(1_000_003)).alias("pick"))
     share = min(1.0, labelled_rows / max(1, known.count()))
     sample = known.where(F.col("pick") < int(1_000_003 * share) + 1)
-    labelled = stored(statistics.join(sample, doc_id).select("bad", "pick", *STATISTICS).coalesce(4), "labelled")
+    labelled = stored(statistics.join(sample, doc_id).select("bad", "pick", *STATISTICS).repartition(4), "labelled")
     rules = learn_rules(labelled)
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
