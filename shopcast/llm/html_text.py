@@ -7,8 +7,8 @@ then decoded from the leaves up, so that an element is only kept inside kept
 ancestors, and a container is dropped when everything in it is better dropped.
 
 The trees are trained on a few hundred page layouts that are composed by
-rule, with and without semantic tags, in which the place of the main text is
-known.
+rule, in which the place of the main text is known: in semantic tags, in named
+or unnamed containers, in table cells, or loose in the body.
 """
 
 from __future__ import annotations
@@ -176,15 +176,26 @@ def _layout(rng: random.Random) -> str:
         blocks.append(rng.choice([f"<p>{text}</p>"] * 6 + [f"<p><b>{text}<br><p>{words(3, 40)}</p>", f"<h2>{words(1, 6)}</h2>",
                                   f"<ul><li>{text}</li><li>{words(3, 20)}</li></ul>", f"<blockquote>{text}</blockquote>",
                                   f'<p>{text} <a href="/">{words(1, 3)}</a> {words(2, 20)}</p>', f"<div>{text}</div>"]))
+    blocks = [re.sub(r"<(\w+)", r'<\1 part="main"', block) for block in blocks]
     if rng.random() < 0.4:
         blocks.insert(rng.randint(1, len(blocks)), extra())
-    main = element(rng.choice(["article", "article", "main", "div", "section"]), rng.choice(MAIN_NAMES), "".join(blocks),
-                   "main")
+    inner = "".join(blocks)
+    if rng.random() < 0.5:
+        main = element(rng.choice(["article", "article", "main", "div", "section"]), rng.choice(MAIN_NAMES), inner, "main")
+    else:
+        name = rng.choice(["", "", f' class="{words(1, 2)}"', ' class="row"', ' id="page"', ' class="col wrapper"'])
+        main = rng.choice([inner, inner, f'<div part="main"{name}>{inner}</div>',
+                           f'<div part="main"{name}><div part="main">{inner}</div></div>',
+                           f'<table><tr><td part="main"{name}>{inner}</td></tr></table>',
+                           f"<table><tr><td>{extra()}</td><td part=\"main\">{inner}</td></tr></table>"])
     around = [element(rng.choice(["header", "div"]), "header", words(1, 6)) if rng.random() < 0.5 else "",
               element(rng.choice(["nav", "div"]), rng.choice(["nav", "menu"]), listed()),
               *(extra() for _ in range(rng.randint(0, 2))), main, *(extra() for _ in range(rng.randint(0, 3))),
               element(rng.choice(["footer", "div"]), "footer", words(2, 25))]
-    return f"<html><head><title>{words(1, 9)}</title></head><body>{''.join(around)}</body></html>"
+    body = "".join(around)
+    if rng.random() < 0.2:
+        body = f'<div class="{rng.choice(["page", "wrapper", "container", "outer"])}">{body}</div>'
+    return f"<html><head><title>{words(1, 9)}</title></head><body>{body}</body></html>"
 
 
 def labelled_layouts(n: int, seed: int) -> Iterator[tuple[Page, np.ndarray]]:

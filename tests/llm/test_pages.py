@@ -6,8 +6,10 @@ import gzip
 import zlib
 
 import numpy as np
+import pytest
 
-from shopcast.llm.html_text import decode, extract_main_text, features, labelled_layouts, parse, text_model
+from shopcast.llm.html_text import (decode, extract_main_text, features, labelled_layouts, main_texts, parse,
+                                    text_model)
 from shopcast.llm.reputation import URL_RULES, host_reputations, judge_urls, registered_domain
 from shopcast.llm.warc import build_derivatives, derive, digest, read_record
 
@@ -37,6 +39,32 @@ def test_main_text_of_a_page(spark):
     assert [(r.text, r.n_chars) for r in rows[1:]] == [("", 0), ("", 0)]
 
 
+LONG = "The harbour opened in 1912 and was enlarged twice, first for coal and later for grain and timber."
+LATER = "After the war, trade moved to the larger docks down the river, and houses were built where cranes had stood."
+LINKS = "<ul><li><a href='/'>Home</a></li><li><a href='/news'>News</a></li><li><a href='/c'>Contact us</a></li></ul>"
+FOOT = "<footer>Copyright by someone</footer>"
+STORY = f"<h1>The old harbour</h1><p>{LONG}</p><p>It rained.</p><p>{LATER}</p>"
+
+
+@pytest.mark.parametrize("body", [
+    f"<header>A site</header>{STORY}{FOOT}",
+    f"<div class='nav'>{LINKS}</div><div>{STORY}</div>{FOOT}",
+    f"<nav>{LINKS}</nav><div class='x12 grid'>{STORY}</div><div class='sidebar'><p>{LATER}</p></div>{FOOT}",
+    f"<table><tr><td class='menu'>{LINKS}</td><td>{STORY}</td></tr></table><div id='footer'>Copyright</div>",
+    f"<div id='outer'><div id='header'>A site</div><div id='middle'><div>{STORY}</div></div>{FOOT}</div>",
+    f"{STORY}<div class='comments'><p>{LONG}</p></div>{FOOT}",
+], ids=["in the body", "plain element", "name that tells nothing", "table", "nested", "before comments"])
+def test_main_text_without_an_article_element(body):
+    [text] = main_texts([f"<html><head><title>x</title></head><body>{body}</body></html>"], text_model())
+    assert text.split("\n") == ["The old harbour", LONG, "It rained.", LATER]
+
+
+def test_no_pages_give_no_texts(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert extract_main_text(pages).collect() == []
+    assert judge_urls(pages, URL_RULES).collect() == []
+
+
 def test_broken_markup_takes_time_in_proportion():
     for part in ("<a ", "<a \"", "<div>", "<!x ", "<p '\""):
         assert len(parse(part * 100_000).tags) <= 100_001
