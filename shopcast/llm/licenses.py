@@ -35,8 +35,8 @@ BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apa
 # Label: keyword, then the license's names as expressions over single-spaced lower-case words.
 LICENSES = {
     "mit": ("mit", ["mit license", "mit expat license", "mit"]),
-    "apache-2": ("apache", ["apache (?:software )?license,? (?:version )?2(?: 0)?", "apache 2(?: 0)?"]),
-    "apache-1.1": ("apache", ["apache software license version 1 1", "apache 1 1"]),
+    "apache-2": ("apache", ["apache (?:software )?license,? (?:version )?2(?: 0)?", "apache 2(?: 0)?(?! [0-9])"]),
+    "apache-1.1": ("apache", ["apache software license version 1 1", "apache 1 1(?! [0-9])"]),
     "gpl-2": ("gnu", ["gnu general public license (?:version |v)2(?: 0)?", "gnu gpl v?2(?: 0)?"]),
     "gpl-3": ("gnu", ["gnu general public license (?:version |v)3(?: 0)?", "gnu gpl v?3(?: 0)?"]),
     "gpl": ("gnu", ["gnu general public license", "gnu gpl"]),
@@ -74,11 +74,15 @@ LICENSES = {
     "cc-by-nc": ("nc", ["cc by nc(?: [234] [05])?"]),
     "cc-by-nd": ("nd", ["cc by nd(?: [234] [05])?"]),
     "cc-by-sa": ("sa", ["cc by sa(?: [234] [05])?"]),
-    "cc-by": ("cc", ["cc by(?: [234] [05])?"]),
-    "creative-commons": ("creative", ["creative commons attribution(?: [^ ]+){0,4} license"]),
+    "cc-by": ("cc", ["cc by [1234] [05]", "cc by"]),
     "public-domain": ("domain", ["public domain"]),
     "all-rights-reserved": ("reserved", ["all rights reserved"]),
 }
+# Long names of the Creative Commons licenses: label, and what follows "attribution".
+ATTRIBUTION_TERMS = {
+    "cc-by": "", "cc-by-sa": " share ?alike", "cc-by-nc": " non ?commercial", "cc-by-nd": " no ?deriv(?:ative)?s?(?: works)?",
+    "cc-by-nc-sa": " non ?commercial share ?alike", "cc-by-nc-nd": " non ?commercial no ?deriv(?:ative)?s?(?: works)?",
+}
 _ONLY = "(?: only| or later)?"
 # Short names and SPDX identifiers: label, keyword and name.
 SHORT_NAMES = [
@@ -102,8 +106,8 @@ SHORT_NAMES = [
     ("isc", "isc", "isc"), ("zlib", "zlib", "zlib"), ("postgresql", "postgresql", "postgresql"),
     ("openssl", "openssl", "openssl"), ("bsd", "bsd", "bsd"), ("bsd-0", "0bsd", "0bsd"), ("boost-1", "bsl", "bsl 1 0"),
     ("cddl", "cddl", "cddl(?: 1 [01])?"), ("artistic-1", "artistic", "artistic 1 0"),
-    ("artistic-2", "artistic", "artistic 2 0"), ("python-2", "psf", "psf 2 0"), ("python-2", "python", "python 2 0"),
-    ("php-3", "php", "php 3 01?"), ("ofl-1.1", "ofl", "ofl 1 1"), ("eupl-1.2", "eupl", "eupl 1 2"),
+    ("artistic-2", "artistic", "artistic 2 0"), ("python-2", "psf", "psf 2 0"), ("python-2", "python", "python 2 0(?! [0-9])"),
+    ("php-3", "php", "php 3 01?(?! [0-9])"), ("ofl-1.1", "ofl", "ofl 1 1"), ("eupl-1.2", "eupl", "eupl 1 2"),
     ("odbl", "odbl", "odbl(?: 1 0)?"), ("ms-pl", "ms", "ms pl"), ("ms-rl", "ms", "ms rl"), ("afl-3", "afl", "afl 3 0"),
     ("osl-3", "osl", "osl 3 0"), ("sspl-1", "sspl", "sspl(?: 1 0)?"), ("busl-1.1", "busl", "busl 1 1"),
     ("cpl-1", "cpl", "cpl 1 0"), ("ncsa", "ncsa", "ncsa"),
@@ -134,14 +138,18 @@ SENTENCE_CERTAINTY = 0.95
 # Ways to refer to a license, the most certain first, with the certainty of a detection.
 REFERENCES = [
     ("spdx license identifier {}", 1.0),
-    ("(?:released|distributed|licensed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?{}", 0.95),
+    ("(?:released|distributed|licensed|available|published|provided) under (?:the )?(?:terms of )?(?:the |an? )?{}", 0.95),
     ("subject to (?:the )?(?:terms of )?(?:the )?{}", 0.9),
     ("under (?:the )?{}", 0.85),
     ("license {}", 0.8),
+    ("{} licen[cs]ed?", 0.8),
     ("{}", 0.6),
 ]
 # Names too short or too common to count without one of the references above.
-NEEDS_REFERENCE = {"mit", "isc", "zlib", "postgresql", "openssl", "bsd", "ncsa", "python 2 0", "ms pl", "ms rl"}
+NEEDS_REFERENCE = {"mit", "isc", "zlib", "postgresql", "openssl", "bsd", "ncsa", "ms pl", "ms rl", "cc by"}
+# Names that are also versions of a program; things run under those, so they need the word license or licensed,
+# or a verb such as released.
+PROGRAM_NAMES = {"apache 2(?: 0)?(?! [0-9])", "apache 1 1(?! [0-9])", "php 3 01?(?! [0-9])", "python 2 0(?! [0-9])"}
 # Lower-cases A-Z and turns every other ASCII character that is no digit or letter into a space.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 48 <= c <= 57 or 97 <= c <= 122 else 32
                     for c in range(256))
@@ -165,11 +173,14 @@ def signatures() -> dict[bytes, list[Signature]]:
         out[f" {keyword} ".encode()].append(Signature(label, priority, certainty, pattern))
 
     names = [(label, keyword, name) for label, (keyword, full) in LICENSES.items() for name in full] + SHORT_NAMES
+    names += [(label, "creative", f"creative commons attribution{terms}(?: [1234] [05])?(?: international| unported| generic)?"
+                                  "(?: public)?(?: license)?") for label, terms in ATTRIBUTION_TERMS.items()]
     for label, keyword, words in SENTENCES:
         add(label, keyword, 0, SENTENCE_CERTAINTY, words)
     for priority, (reference, certainty) in enumerate(REFERENCES):
         for label, keyword, name in names:
-            if reference != "{}" or name not in NEEDS_REFERENCE:
+            if not (reference == "{}" and name in NEEDS_REFERENCE | PROGRAM_NAMES
+                    or reference.startswith("under") and name in PROGRAM_NAMES):
                 add(label, keyword, priority, certainty, reference.format(f"(?:{name})"))
     return out
 

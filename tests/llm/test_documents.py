@@ -127,6 +127,12 @@ def test_license_phrases_and_rules(spark):
     ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
     ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy", "boost-1"),
     ("Redistribution and use in source and binary forms, with or without modification", "bsd"),
+    ("Creative Commons Attribution 4.0 International License", "cc-by"), ("photo, CC BY 4.0", "cc-by"),
+    ("under a Creative Commons Attribution-ShareAlike 3.0 Unported License", "cc-by-sa"),
+    ("Creative Commons Attribution-NonCommercial-NoDerivs 2.0", "cc-by-nc-nd"), ("released under CC BY", "cc-by"),
+    ("License: Apache-2.0", "apache-2"), ("Apache 2.0 licensed", "apache-2"), ("the PHP 3.01 license", "php-3"),
+    ("served by Apache 2.4 on Linux", ""), ("Apache 2.0 was the server", ""), ("it runs under PHP 3.0", ""),
+    ("PHP 3.0 was released in 1998", ""), ("please cc by Friday", ""), ("released under Apache 2.4.1", ""),
 ])
 def test_short_license_names_and_texts(text, labels):
     assert scan(text)[5] == labels
