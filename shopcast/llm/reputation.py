@@ -6,6 +6,9 @@ towards its suffix, which is shrunk towards the whole table.  At each level
 the strength of the prior is estimated from how much the rates of the
 level's members differ beyond chance (beta-binomial method of moments).
 A page is blocked when even the upper bound of its host's rate is low.
+
+Outcomes are labels where the pages have them, else a check of the page's
+content.  The host's name never counts, so its verdict comes from its pages.
 """
 
 from __future__ import annotations
@@ -21,8 +24,9 @@ MIN_GOOD_RATE = 0.5
 BOUND_DEVIATIONS = 1.96
 MIN_PAGE_WORDS = 50
 MAX_SYMBOL_SHARE = 0.1
-# Parts of host names that mark a page as unwanted when hosts are judged.
-UNWANTED_NAMES = ["adult", "ads", "bets", "casino", "pills", "porn", "spam", "viagra"]
+# A page is unwanted if more than this share of its visible words is among the words below.
+MAX_UNWANTED_SHARE = 0.02
+UNWANTED_WORDS = ["betting", "casino", "jackpot", "pills", "poker", "porn", "viagra", "xxx"]
 # Second labels under which a country's domains are registered, as in example.co.uk.
 SHARED_LABELS = {
     "ae": "ac co gov mil net org sch", "ar": "com edu gob gov int mil net org tur", "at": "ac co gv or",
@@ -79,11 +83,27 @@ def url_path(url: str) -> Column:
     return F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def is_address(host: str) -> Column:
+    """Whether a host is an IP address, which has no domain above it."""
+    return F.col(host).rlike(r"^(\d{1,3}(\.\d{1,3}){3}(:\d*)?$|\[)")
+
+
 def registered_domain(host: str) -> Column:
-    """The last two labels of a host name, three below a shared suffix such as co.uk; the host if it has fewer."""
+    """The last two labels of a host name, three below a shared suffix such as co.uk; the host if it has fewer.
+
+    An IP address is its own domain.
+    """
     last = F.substring_index(host, ".", -2)
     shared = F.regexp_replace(last, r":\d*$", "").isin(SHARED_SUFFIXES)
-    return F.when(shared, F.substring_index(host, ".", -3)).otherwise(last)
+    return F.when(is_address(host), F.col(host)).when(shared, F.substring_index(host, ".", -3)).otherwise(last)
+
+
+def domain_suffix(host: str) -> Column:
+    """What domains are registered under, such as com or co.uk; ``ip`` for IP addresses."""
+    name = F.regexp_replace(host, r":\d*$", "")
+    last = F.substring_index(name, ".", -2)
+    return F.when(is_address(host), "ip").when(last.isin(SHARED_SUFFIXES), last) \
+        .otherwise(F.substring_index(name, ".", -1))
 
 
 def matching_rule(rules: list[UrlRule], host: str = "host", path: str = "path") -> Column:
@@ -97,17 +117,15 @@ def matching_rule(rules: list[UrlRule], host: str = "host", path: str = "path")
     return out
 
 
-def page_outcome(host: str, html: str) -> Column:
-    """1 if a page has enough visible words and few symbols among them, else 0.
-
-    Pages of hosts with an unwanted name, and null pages, get 0.
-    """
+def page_outcome(html: str) -> Column:
+    """1 if a page has enough visible words, and few symbols and unwanted words among them, else 0; null pages get 0."""
     visible = F.regexp_replace(F.coalesce(F.col(html), F.lit("")),
                                r"(?is)<(script|style|head|nav|footer)\b.*?</\1\s*>|<[^>]*>|&\w+;", " ")
     words = F.size(F.array_remove(F.split(visible, r"\s+"), ""))
     symbols = F.length(F.regexp_replace(visible, r"[^#*$%|!]+", ""))
-    unwanted = F.col(host).rlike(rf"(^|[.-])({'|'.join(UNWANTED_NAMES)})([.-]|$)")
-    return (~unwanted & (words >= MIN_PAGE_WORDS) & (symbols <= MAX_SYMBOL_SHARE * F.length(visible))).cast("int")
+    unwanted = F.regexp_count(visible, F.lit(rf"(?i)\b({'|'.join(UNWANTED_WORDS)})\b"))
+    return ((words >= MIN_PAGE_WORDS) & (symbols <= MAX_SYMBOL_SHARE * F.length(visible))
+            & (unwanted <= MAX_UNWANTED_SHARE * words)).cast("int")
 
 
 def _prior_strength(level: DataFrame) -> float:
@@ -134,7 +152,7 @@ def host_reputations(pages: DataFrame, host: str = "host", good: str = "good") -
     hosts = stored(pages.groupBy(F.col(host).alias("host"))
                    .agg(F.count(good).alias("n"), F.coalesce(F.sum(good), F.lit(0)).alias("good"))
                    .withColumn("domain", registered_domain("host"))
-                   .withColumn("suffix", F.substring_index("host", ".", -1)), "host-outcomes")
+                   .withColumn("suffix", domain_suffix("host")), "host-outcomes")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     prior = ((total.good or 0) + 1) / ((total.n or 0) + 2)
     parents = None
@@ -154,9 +172,12 @@ def host_reputations(pages: DataFrame, host: str = "host", good: str = "good") -
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], page_id: str = "page_id", url: str = "url",
-               html: str = "html", min_good_rate: float = MIN_GOOD_RATE) -> DataFrame:
+               html: str = "html", min_good_rate: float = MIN_GOOD_RATE, good: str | None = None) -> DataFrame:
     """Verdict on every page's address.
 
+    ``good`` names a column with labels (1 good, 0 bad); pages whose label is
+    null, and all pages without such a column, are judged by their content.
+
     Columns: the id, ``host``, ``path``, ``rule`` (the longest that fits, else
     null), ``verdict`` (``allow`` or ``block``), ``good_rate`` and ``upper``
     (the host's rate of good pages and its bound).  Without a rule a page is
@@ -164,8 +185,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], page_id: str = "page_id",
     or has no ``://`` has an empty host, which is judged like any other.
     """
     parts = pages.select(page_id, url_host(url).alias("host"), url_path(url).alias("path"))
-    judged = pages.select(url_host(url).alias("host"), F.col(html).alias("html")) \
-        .select("host", page_outcome("host", "html").alias("good"))
+    label = F.col(good) if good else F.lit(None)
+    judged = pages.select(url_host(url).alias("host"), F.coalesce(label.cast("int"), page_outcome(html)).alias("good"))
     reputations = stored(host_reputations(judged), "host-reputations")
     found = parts.join(reputations, "host").withColumn("match", matching_rule(rules))
     own = F.when(F.col("upper") < min_good_rate, "block").otherwise("allow")

@@ -10,7 +10,7 @@ import pytest
 
 from shopcast.llm.html_text import (decode, extract_main_text, features, labelled_layouts, main_texts, parse,
                                     text_model)
-from shopcast.llm.reputation import URL_RULES, host_reputations, judge_urls, registered_domain
+from shopcast.llm.reputation import URL_RULES, domain_suffix, host_reputations, judge_urls, registered_domain
 from shopcast.llm.warc import build_derivatives, derive, digest, read_record
 
 PAGE = """<html><head><title>No</title><script>if (a < b) {}</script></head><body><nav><a href="/">Menu</a></nav>
@@ -96,9 +96,24 @@ def test_small_hosts_lean_on_their_domain(spark):
 
 def test_domains_below_shared_suffixes(spark):
     hosts = {"a.shop.co.uk": "shop.co.uk", "shop.com.au:80": "shop.com.au:80", "x.y.com.br": "y.com.br",
-             "a.b.example.com": "example.com", "co.uk": "co.uk", "localhost": "localhost"}
+             "a.b.example.com": "example.com", "co.uk": "co.uk", "localhost": "localhost",
+             "10.0.0.1": "10.0.0.1", "192.168.0.1:80": "192.168.0.1:80", "[::1]": "[::1]"}
     rows = spark.createDataFrame([(h,) for h in hosts], "host string")
     assert {r.host: r.domain for r in rows.withColumn("domain", registered_domain("host")).collect()} == hosts
+    suffixes = {r.host: r.suffix for r in rows.withColumn("suffix", domain_suffix("host")).collect()}
+    assert list(suffixes.values()) == ["co.uk", "com.au", "com.br", "com", "co.uk", "localhost", "ip", "ip", "ip"]
+
+
+def test_hosts_are_judged_by_their_pages_and_not_by_their_names(spark):
+    prose, spam = "plain words about the town " * 20, "play casino poker and win the jackpot " * 20
+    hosts = {"casino-museum.org": (prose, None, "allow"), "quiet-town.net": (spam, None, "block"),
+             "thin.example.com": ("too short", None, "block"), "labelled-bad.info": (prose, 0, "block"),
+             "labelled-good.biz": (spam, 1, "allow")}
+    rows = [(f"{host}/{i}", f"http://{host}/{i}", f"<p>{html}</p>", good)
+            for host, (html, good, _) in hosts.items() for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id string, url string, html string, good int")
+    found = {(r.host, r.verdict) for r in judge_urls(pages, [], good="good").collect()}
+    assert found == {(host, verdict) for host, (*_, verdict) in hosts.items()}
 
 
 def test_encoded_bodies_are_decoded_for_the_text():
