@@ -169,6 +169,28 @@ def test_copies_inside_a_family_of_variants(spark):
     assert {r.doc_id for r in found} >= set(range(40, 60))
 
 
+def shared_share(one: str, other: str) -> float:
+    left, right = ({tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in (one, other))
+    return len(left & right) / len(left | right)
+
+
+def test_near_copies_of_near_copies(spark):
+    """Families in which every passage changes one word of any earlier one; all pairs are compared to tell which repeat."""
+    rng, texts, passages = random.Random(5), [], []
+    for size in [3] * 40 + [40] * 4:
+        family = [words(rng, 60).split()]
+        for _ in range(size - 1):
+            changed = rng.choice(family).copy()
+            changed[rng.randint(8, 51)] = f"new{rng.randint(0, 10**9)}"
+            family.append(changed)
+        found = [" ".join(p) for p in family]
+        passages += [(len(passages) + i, any(shared_share(p, q) >= 0.8 for q in found[:i])) for i, p in enumerate(found)]
+        texts += [f"{words(rng, 70)} {p} {words(rng, 70)}" for p in found]
+    repeats = {i for i, repeated in passages if repeated}
+    found = {r.doc_id for r in repeated_passages(table(spark, list(enumerate(texts)))).collect()}
+    assert len(found & repeats) >= 0.95 * len(repeats) and not found - repeats
+
+
 def test_passage_that_the_source_also_quotes():
     own, between = np.arange(56, dtype=np.uint64), np.arange(100, 200, dtype=np.uint64)
     for quoted in (own[:26], own[30:]):
