@@ -76,6 +76,8 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, segme
 
     Of ``segments`` equal parts, one differs by at most ``max_distance //
     segments`` bits.  A pair that several parts find appears more than once.
+    The lookups are many times the stored table whose size Spark knows, so the
+    join must not broadcast them.
     """
     width = 64 // segments
     masks = F.array(*[F.lit(m) for m in _ball(width, max_distance // segments)])
@@ -85,7 +87,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, segme
     probe = prints.select(F.col("fingerprint").alias("a"), part) \
         .select("a", "segment", F.explode(masks).alias("mask"), "value") \
         .select("a", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value"))
-    return probe.join(index, ["segment", "value"]) \
+    return probe.join(index.hint("merge"), ["segment", "value"]) \
         .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)) \
         .select("a", "b")
 
@@ -107,7 +109,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     labelled = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left") \
         .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_print = stored(labelled.join(smallest, "component").select("fingerprint", "component_id"), "groups")
+    by_print = stored(labelled.join(smallest, "component").select("fingerprint", "component_id"),
+                      "groups")
     return prints.join(by_print, "fingerprint") \
         .select(doc_id, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 

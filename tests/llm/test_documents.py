@@ -22,6 +22,7 @@ from shopcast.llm.packing import VOCABULARY, TokenCounter, pack_documents, plan_
 from shopcast.llm.passages import matching_parts, remove_repeated_passages, repeated_passages
 from shopcast.llm.quality import judge_quality, text_statistics
 from shopcast.llm.simhash import fingerprint_links, keep_one_per_group, near_duplicate_groups, simhash
+from shopcast.llm.storage import stored
 
 SCHEMA = "doc_id long, text string, lang string, item_id string, score string"
 
@@ -263,6 +264,12 @@ def test_fingerprint_links_match_brute_force(spark):
     assert {tuple(r) for r in links.collect()} == expected
 
 
+def test_fingerprint_lookups_are_not_broadcast(spark):
+    prints = stored(spark.range(50_000).select(F.xxhash64("id").alias("fingerprint")), "test-fingerprints")
+    plan = fingerprint_links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, k) for k in range(101, 160)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
