@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     until each component is a star around its smallest node.  Chains halve in
     every round, and the edge count never grows.  Smallest neighbours are
     found with partial aggregation, so a node with very many neighbours does
-    not end up in one task.
+    not end up in one task.  Stored edges take far less room than rows in
+    memory, so no join here broadcasts a side for the small size of its files.
     """
     def smallest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("a").agg(F.min("b").alias("low"))
@@ -33,10 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
                    .distinct(), "edges")
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = smallest(both).select("a", F.least("a", "low").alias("low"))
+        low = smallest(both).select("a", F.least("a", "low").alias("low")).hint("merge")
         large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         large = stored(large, "edges")
-        down = smallest(large)
+        down = smallest(large).hint("merge")
         small = large.join(down, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b"))
                                              .alias("a"), F.col("low").alias("b")).distinct()
         edges = stored(small, "edges")

@@ -106,12 +106,12 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     distinct = stored(prints.groupBy("fingerprint").agg(F.min(doc_id).alias("first_id")), "distinct-fingerprints")
     links = fingerprint_links(distinct.select("fingerprint"), max_distance).distinct()
     groups = connected_components(links)
-    labelled = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left") \
+    labelled = distinct.join(groups.hint("merge"), distinct["fingerprint"] == groups["node"], "left") \
         .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_print = stored(labelled.join(smallest, "component").select("fingerprint", "component_id"),
+    by_print = stored(labelled.join(smallest.hint("merge"), "component").select("fingerprint", "component_id"),
                       "groups")
-    return prints.join(by_print, "fingerprint") \
+    return prints.join(by_print.hint("merge"), "fingerprint") \
         .select(doc_id, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
