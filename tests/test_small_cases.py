@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from shopcast.functions.dates import parse_day_first
+from shopcast.functions.dates import month_label, parse_day_first
 from shopcast.operators import outliers, preparation as prep, profiling, results
 from shopcast.operators.category import add_category_features
 from shopcast.operators.monthly import monthly_panel
@@ -171,3 +171,21 @@ def test_translation_passes_untranslated_through(spark):
                  key=lambda r: (r[0] is not None, r[0] or ""))
     assert [(r[0], r[1]) for r in got] == [(None, None), ("", ""), ("Игры", "Juegos"),
                                            ("Книги", "Книги")]
+
+
+def test_sale_days_need_no_date_pattern(spark):
+    texts = ["02.01.2013", "2.1.2013", "29.02.2012", "29.02.2013", "31.02.2014", "2.1.2013\n", " 2.1.2013", "2013-01-02",
+             None]
+    days = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_day_first(F.col("t")).alias("day"))
+    found = days.select(F.col("day").cast("string"), month_label(F.col("day")))
+    assert [tuple(r) for r in found.collect()] == [
+        ("2013-01-02", "2013-01"), ("2013-01-02", "2013-01"), ("2012-02-29", "2012-02"), *[(None, None)] * 6]
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert "d.M.yyyy" not in plan and "yyyy-MM" not in plan
+
+
+def test_known_price_moments_decide_the_outliers(spark):
+    prices = spark.createDataFrame([(float(p),) for p in range(1, 11)] + [(None,)], "item_price double")
+    known = outliers.zscore_moments(prices.where("item_price < 4"), "item_price")
+    kept = outliers.remove_outliers_zscore(prices, "item_price", 3.0, known)
+    assert sorted(r[0] or 0 for r in kept.collect()) == [0, 1, 2, 3, 4]
