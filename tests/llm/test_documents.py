@@ -19,7 +19,7 @@ from shopcast.llm.hashing import hash_words, locate_words, shingle_hashes
 from shopcast.llm.language import identify_languages, train_language_model
 from shopcast.llm.licenses import scan, scan_licenses
 from shopcast.llm.packing import VOCABULARY, TokenCounter, pack_documents, plan_packing, read_ranks
-from shopcast.llm.passages import matching_parts, remove_repeated_passages, repeated_passages
+from shopcast.llm.passages import _without_equal_sources, matching_parts, remove_repeated_passages, repeated_passages
 from shopcast.llm.quality import judge_quality, text_statistics
 from shopcast.llm.simhash import fingerprint_links, keep_one_per_group, near_duplicate_groups, simhash
 from shopcast.llm.storage import stored
@@ -170,6 +170,12 @@ def test_copies_inside_a_family_of_variants(spark):
     assert {r.doc_id for r in found} >= set(range(40, 60))
 
 
+def test_equal_sources_are_searched_once(spark):
+    rows = [(4, 0, "a b", False), (2, 7, "a b", False), (3, 0, "a b", True), (5, 0, "a b", True), (6, 0, "c", False)]
+    parts = spark.createDataFrame(rows, "doc long, at int, text string, open boolean")
+    assert sorted(map(tuple, _without_equal_sources(parts).collect())) == sorted(rows[1:])
+
+
 def shared_share(one: str, other: str) -> float:
     left, right = ({tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in (one, other))
     return len(left & right) / len(left | right)
