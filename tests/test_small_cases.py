@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import pytest
@@ -72,6 +73,16 @@ def test_category_features_grouped_by_row_count(panel):
                 r["category_sales_rank"]) == pytest.approx(e), k
 
 
+def test_daily_rows_are_summed_up_before_their_categories_are_compared(spark):
+    day = datetime.date(2013, 1, 5)
+    rows = [(day, 1, 1, 2.0, 1.0, 7), (day, 1, 1, None, 2.0, 5), (day, 1, 1, 4.0, None, None), (day, 1, 2, None, None, None)]
+    daily = spark.createDataFrame(
+        rows, "date date, shop_id long, item_id long, item_price double, item_cnt_day double, item_category_id long")
+    found = monthly_panel(daily)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1, 3.0, 3.0, 5, 2, 2), (1, 1, 2, 0.0, None, None, 0, 0)]
+    assert "collect_set" not in found._jdf.queryExecution().toString()
+
+
 def test_positions_do_not_depend_on_bucket_width(spark):
     rows = [(g, b, s, i) for g in (1, 2) for b in (1, 2, 3) for s in (1, 2) for i in range(0, 40, 3)]
     df = spark.createDataFrame(rows, "g bigint, date_block_num bigint, shop_id bigint, item_id bigint")
