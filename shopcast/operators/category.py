@@ -9,8 +9,8 @@ partitioned by the category alone:
 * the tie-averaged rank is computed on counts per (category, value) and
   joined back on (category, value);
 * the three-rows-back trend uses distributed positions
-  (:mod:`shopcast.operators.ordering`) and an equi-join on (category,
-  position - 3), which spreads evenly because positions are unique.
+  (:mod:`shopcast.operators.ordering`) and a window over blocks of
+  consecutive positions; the last three rows of a block also go to the next.
 
 The group column is a parameter: ``main_category_id`` by default, or
 ``category_sales_count`` to reproduce grouping by the monthly row count.
@@ -27,6 +27,8 @@ from shopcast.operators.monthly import KEY
 from shopcast.operators.ordering import ordered_position
 
 CATEGORY_FEATURES = ["avg_sales_per_category", "category_trend_last_3m", "category_sales_rank"]
+# Consecutive rows of a category in one window.
+BLOCK_ROWS = 4096
 
 
 def category_means(panel: DataFrame, group: str, target: str = "item_cnt_month") -> DataFrame:
@@ -54,12 +56,14 @@ def trend_vs_three_back(y, p):
 
 def with_category_trend(panel: DataFrame, group: str, target: str = "item_cnt_month") -> DataFrame:
     """Add category_trend_last_3m to rows with a non-null group, keeping all
-    their columns (the position join carries them along)."""
+    their columns."""
     placed = ordered_position(panel, [group], KEY)
-    back = placed.select(group, (F.col("_pos") + 3).alias("_pos"), F.col(target).alias("_p"))
-    joined = placed.join(back, [group, "_pos"], "left")
-    return joined.withColumn("category_trend_last_3m",
-                             trend_vs_three_back(F.col(target), F.col("_p"))).drop("_pos", "_p")
+    block = F.floor(F.col("_pos") / BLOCK_ROWS)
+    ends_block = F.col("_pos") % BLOCK_ROWS >= BLOCK_ROWS - 3
+    copies = placed.withColumn("_block", F.explode(F.when(ends_block, F.array(block, block + 1)).otherwise(F.array(block))))
+    earlier = F.lag(target, 3).over(Window.partitionBy(group, "_block").orderBy("_pos"))
+    return copies.withColumn("_p", earlier).where(F.col("_block") == block) \
+        .withColumn("category_trend_last_3m", trend_vs_three_back(F.col(target), F.col("_p"))).drop("_pos", "_block", "_p")
 
 
 def add_category_features(panel: DataFrame, group: str = "main_category_id",

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopcast.functions.dates import month_label, parse_day_first
-from shopcast.operators import outliers, preparation as prep, profiling, results
+from shopcast.operators import category, outliers, preparation as prep, profiling, results
 from shopcast.operators.category import add_category_features
 from shopcast.operators.monthly import monthly_panel
 from shopcast.operators.ordering import contiguous_folds, ordered_position
@@ -73,6 +73,17 @@ def test_category_features_grouped_by_row_count(panel):
                 r["category_sales_rank"]) == pytest.approx(e), k
 
 
+def test_trend_reaches_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(category, "BLOCK_ROWS", 5)
+    rows = [(m, s, i, 1, float(1 + m * s + i)) for m in range(1, 5) for s in (1, 2) for i in range(3)]
+    panel = spark.createDataFrame(rows, "date_block_num long, shop_id long, item_id long, g long, item_cnt_month double")
+    found = {k: r["category_trend_last_3m"] for k, r in _by_key(category.with_category_trend(panel, "g")).items()}
+    units = [r[4] for r in sorted(rows)]
+    assert len(found) == len(rows)
+    assert [found[k] for k in sorted(found)] == pytest.approx(
+        [0.0] * 3 + [y / back - 1 for back, y in zip(units, units[3:])])
+
+
 def test_daily_rows_are_summed_up_before_their_categories_are_compared(spark):
     day = datetime.date(2013, 1, 5)
     rows = [(day, 1, 1, 2.0, 1.0, 7), (day, 1, 1, None, 2.0, 5), (day, 1, 1, 4.0, None, None), (day, 1, 2, None, None, None)]
