@@ -45,3 +45,14 @@ def test_a_month_without_sales_counts_as_zero_units(spark):
         assert r["series"] == 2
         assert r["mae"] == pytest.approx(2.0 if month == 30 else 0.0, abs=1e-6)
         assert r["rmse"] == pytest.approx(8 ** 0.5 if month == 30 else 0.0, abs=1e-6)
+
+
+def test_all_held_out_forecasts_come_from_one_pass_over_the_panel(spark, capsys):
+    rows = [(m, 1, item, float(m % 5 + item)) for item in (1, 2, 3) for m in range(1, 31) if m != 28]
+    panel = spark.createDataFrame(rows, "date_block_num bigint, shop_id bigint, item_id bigint, item_cnt_month double")
+    errors = one_month_errors(panel)
+    capsys.readouterr()
+    errors.explain()
+    assert capsys.readouterr().out.count("FlatMapGroupsInPandas") == 1
+    # Month 29 is not forecast, since nothing was sold in the month before it.
+    assert {r["date_block_num"] for r in errors.collect()} == {28, 30}
