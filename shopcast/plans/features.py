@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopcast.operators.category import add_category_features
-from shopcast.operators.labels import modal_names
+from shopcast.operators.labels import modal_names_by_item
 from shopcast.operators.monthly import KEY, keyed_daily, monthly_panel
 from shopcast.operators.ordering import row_ids as add_row_ids
 from shopcast.operators.series import add_price_deviation, add_sales_lags, add_series_stats
@@ -109,8 +109,8 @@ def row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def modal_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent Spanish category name and item name per K (ties to the
     smallest text, nulls ignored)."""
-    base = staging.panel_base_year(spark, data_dir) or 0
-    return modal_names(keyed_daily(staging.filtered(spark, data_dir)), base)
+    _, items, categories_es = staging.dimensions(spark, data_dir)
+    return modal_names_by_item(staging.panel(spark, data_dir), items, categories_es)
 
 
 # Reference SQL (DuckDB dialect) stating what each report returns.

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopcast.operators.forecast import one_month_errors
-from shopcast.plans import features, ingest
+from shopcast.plans import features, ingest, staging
 from shopcast.sources.readers import read_table
 from shopcast.sources.sinks import write_csv
 
@@ -56,3 +56,9 @@ def test_all_held_out_forecasts_come_from_one_pass_over_the_panel(spark, capsys)
     assert capsys.readouterr().out.count("FlatMapGroupsInPandas") == 1
     # Month 29 is not forecast, since nothing was sold in the month before it.
     assert {r["date_block_num"] for r in errors.collect()} == {28, 30}
+
+
+def test_modal_labels_do_not_store_the_named_daily_sales(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(staging, "enriched", lambda *_: pytest.fail("one row a sale is not needed"))
+    labels = features.modal_labels(spark, small_dir)
+    assert labels.count() == staging.panel(spark, small_dir).count()
