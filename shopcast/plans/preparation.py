@@ -37,7 +37,7 @@ def fitted_state(spark: SparkSession, data_dir: str) -> prep.PreparationState:
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct month with its split and panel row count."""
-    panel = staging.features(spark, data_dir)
+    panel = staging.panel(spark, data_dir)
     cutoff, _ = prep.train_month_cutoff(panel)
     return (panel.groupBy("date_block_num").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
             .select("date_block_num", prep.split_flag(cutoff, "train", "validation").alias("split"),

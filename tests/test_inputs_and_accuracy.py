@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopcast.operators.forecast import one_month_errors
-from shopcast.plans import features, ingest, staging
+from shopcast.plans import features, ingest, preparation, staging
 from shopcast.sources.readers import read_table
 from shopcast.sources.sinks import write_csv
 
@@ -62,3 +62,11 @@ def test_modal_labels_do_not_store_the_named_daily_sales(spark, small_dir, monke
     monkeypatch.setattr(staging, "enriched", lambda *_: pytest.fail("one row a sale is not needed"))
     labels = features.modal_labels(spark, small_dir)
     assert labels.count() == staging.panel(spark, small_dir).count()
+
+
+@pytest.mark.parametrize("report", [
+    preparation.chronological_split,
+])
+def test_reports_over_the_monthly_panel_do_not_build_the_features(spark, small_dir, monkeypatch, report):
+    monkeypatch.setattr(staging, "features", lambda *_: pytest.fail("the monthly panel is enough"))
+    assert not report(spark, small_dir).isEmpty()
