@@ -66,6 +66,7 @@ def test_modal_labels_do_not_store_the_named_daily_sales(spark, small_dir, monke
 
 @pytest.mark.parametrize("report", [
     preparation.chronological_split,
+    training.flag_unusual_months,
     training.arima_forecast,
 ])
 def test_reports_over_the_monthly_panel_do_not_build_the_features(spark, small_dir, monkeypatch, report):
