@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shopcast.operators.monthly import KEY
 from shopcast.operators.ordering import row_ids
 from shopcast.operators.preparation import train_month_cutoff
+from shopcast.operators.series import add_sales_lags
 from shopcast.plans import features, staging, training
 from shopcast.session import fresh_dir
 from shopcast.sources.sinks import write_csv, write_parquet
@@ -22,8 +23,9 @@ RESULT_COLUMNS = ["id", "date_block_num", "shop_id", "item_id", "categoria_moda"
 def union_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation rows stacked with their flag, with the row's
     previous active month's units as a stand-in prediction."""
-    panel = staging.features(spark, data_dir)
+    panel = staging.panel(spark, data_dir)
     cutoff, _ = train_month_cutoff(panel)
+    panel = add_sales_lags(panel.select(*KEY, "item_cnt_month"))
     train = panel.where(F.col("date_block_num") <= F.lit(cutoff)) if cutoff is not None \
         else panel.limit(0)
     valid = panel.where(F.col("date_block_num") > F.lit(cutoff)) if cutoff is not None else panel

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopcast.operators.forecast import one_month_errors
-from shopcast.plans import features, ingest, preparation, staging, training
+from shopcast.plans import features, ingest, preparation, reporting, staging, training
 from shopcast.sources.readers import read_table
 from shopcast.sources.sinks import write_csv
 
@@ -66,6 +66,7 @@ def test_modal_labels_do_not_store_the_named_daily_sales(spark, small_dir, monke
 
 @pytest.mark.parametrize("report", [
     preparation.chronological_split,
+    reporting.union_splits,
     training.flag_unusual_months,
     training.arima_forecast,
 ])
