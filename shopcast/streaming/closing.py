@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopcast.streaming.merge import (KEY, STORED, STREAM_BASE_YEAR, SUMS, partial_sums, read_parts, valid_sales,
+from shopcast.streaming.merge import (KEY, STORED, STREAM_BASE_YEAR, SUMS, read_parts, single_sums, valid_sales,
                                       write_part)
 from shopcast.streaming.sales_stream import read_sales_stream
 
@@ -41,15 +41,22 @@ def add_batch(batch: DataFrame, root: str, batch_id: int, lateness: int = LATENE
     sales = valid_sales(batch)
     number = F.col("batch").cast("long")
     before = read_parts(spark, f"{root}/newest", "day date").where(number < batch_id).agg(F.max("day")).first()[0]
-    came = sales.agg(F.max("day")).first()[0]
-    newest = max((d for d in (before, came) if d is not None), default=None)
     late = _closed(before, lateness)
     write_part(sales.where(late), f"{root}/late", batch_id)
-    running = read_parts(spark, f"{root}/open", STORED).where(number == batch_id - 1).drop("batch") \
-        .unionByName(partial_sums(sales.where(~late))).groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in SUMS])
-    closes = _closed(newest, lateness)
-    write_part(running.where(closes), f"{root}/closed", batch_id)
-    write_part(running.where(~closes), f"{root}/open", batch_id)
+    carried = read_parts(spark, f"{root}/open", STORED).where(number == batch_id - 1) \
+        .select(*KEY, *SUMS, F.lit(before).cast("date").alias("day"))
+    # Open and closed months are written from the same sums, so the batch is read and added up once.
+    running = carried.unionByName(single_sums(sales.where(~late))).groupBy(*KEY) \
+        .agg(*[F.sum(c).alias(c) for c in SUMS], F.max("day").alias("day")).persist()
+    try:
+        # Late rows are older than what came before them, so they cannot hold the newest day.
+        came = running.agg(F.max("day")).first()[0]
+        newest = max((d for d in (before, came) if d is not None), default=None)
+        closes = _closed(newest, lateness)
+        write_part(running.where(closes).drop("day"), f"{root}/closed", batch_id)
+        write_part(running.where(~closes).drop("day"), f"{root}/open", batch_id)
+    finally:
+        running.unpersist()
     # Written last: it also tells which batch was finished last.
     write_part(spark.createDataFrame([(newest,)], "day date"), f"{root}/newest", batch_id)
 

@@ -40,6 +40,14 @@ def partial_sums(sales: DataFrame) -> DataFrame:
         F.count("item_price").alias("price_n"), F.count(F.lit(1)).alias("daily_rows"))
 
 
+def single_sums(sales: DataFrame) -> DataFrame:
+    """Each row as the sums of a key with this row only, and its ``day``."""
+    return sales.select(
+        *KEY, F.coalesce("item_cnt_day", F.lit(0.0)).alias("units_sum"),
+        F.coalesce("item_price", F.lit(0.0)).alias("price_sum"),
+        F.col("item_price").isNotNull().cast("bigint").alias("price_n"), F.lit(1).cast("bigint").alias("daily_rows"), "day")
+
+
 def write_part(rows: DataFrame, path: str, batch_id: str | int) -> None:
     """Write the rows as the partition of one batch, in place of what it held."""
     rows.withColumn("batch", F.lit(str(batch_id))).write.mode("overwrite") \
