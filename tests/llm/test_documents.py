@@ -15,11 +15,12 @@ from tokenizers import Tokenizer
 
 from shopcast.llm.components import connected_components
 from shopcast.llm.decontamination import find_contaminated, remove_contaminated
-from shopcast.llm.hashing import hash_words, locate_words, shingle_hashes
+from shopcast.llm.hashing import hash_words, locate_words, mix, shingle_hashes
 from shopcast.llm.language import identify_languages, train_language_model
 from shopcast.llm.licenses import scan, scan_licenses
 from shopcast.llm.packing import VOCABULARY, TokenCounter, pack_documents, plan_packing, read_ranks
-from shopcast.llm.passages import _without_equal_sources, matching_parts, remove_repeated_passages, repeated_passages
+from shopcast.llm.passages import (_without_equal_sources, compact_windows, matching_parts, remove_repeated_passages,
+                                   repeated_passages)
 from shopcast.llm.quality import judge_quality, text_statistics
 from shopcast.llm.simhash import fingerprint_links, keep_one_per_group, near_duplicate_groups, simhash
 from shopcast.llm.storage import stored
@@ -198,6 +199,24 @@ def test_near_copies_of_near_copies(spark):
     assert len(found & repeats) >= 0.95 * len(repeats) and not found - repeats
 
 
+def test_windows_join_neighbouring_runs_with_the_same_smallest_hashes():
+    rng = random.Random(3)
+    texts = [words(rng, 90), None, words(rng, 49), words(rng, 50), words(rng, 70)]
+    hashed, word_bounds, starts = locate_words(texts)
+    shingles, bounds = shingle_hashes(hashed, word_bounds, 5)
+    before = shingles.copy()
+    for band, (text, _, begin, end) in enumerate(compact_windows(texts, 50, 5, 2, 3)):
+        wanted = []
+        for i in range(len(texts)):
+            lows = [tuple(int(mix(shingles[k:k + 46], 3000 + 3 * band + j).min()) for j in range(3))
+                    for k in range(bounds[i], bounds[i + 1] - 45)]
+            runs = [[k for k, _ in group] for _, group in itertools.groupby(enumerate(lows), lambda pair: pair[1])]
+            base = word_bounds[i] + i
+            wanted += [(i, starts[base + run[0]], starts[base + run[-1] + 50]) for run in runs]
+        assert list(zip(text, begin, end)) == wanted
+    assert (shingles == before).all()
+
+
 def test_passage_that_the_source_also_quotes():
     own, between = np.arange(56, dtype=np.uint64), np.arange(100, 200, dtype=np.uint64)
     for quoted in (own[:26], own[30:]):
